@@ -95,7 +95,8 @@ def scan_object_store(spark: SparkSession, path: str, glob: str | None = None) -
 # Directory listings and part indexes
 
 def _listings(pages: DataFrame) -> DataFrame:
-    return pages.dropDuplicates(["source", "month"])
+    """Listing pages; each (source, month) is stored once, so no copy removal."""
+    return pages
 
 
 def build_listing_links(pages: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def pageview_file_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_part_index_rows(index_lines: DataFrame) -> DataFrame:
-    return parse_part_index(index_lines.dropDuplicates(["month", "line_no"]))
+    return parse_part_index(index_lines)
 
 
 def part_index_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +156,7 @@ def pagecount_destinations(parts: DataFrame) -> DataFrame:
 # Dump manifests
 
 def build_dump_file_catalog(manifests: DataFrame, jobs=DUMP_JOBS) -> DataFrame:
-    m = manifests.dropDuplicates(["dump_date", "wiki"]).select(
+    m = manifests.select(
         "wiki", "dump_date", F.from_json("body", schemas.DUMP_MANIFEST)["jobs"].alias("jobs")
     )
     j = m.select("wiki", "dump_date", F.explode("jobs").alias("job", "j")).filter(F.col("job").isin(*jobs))

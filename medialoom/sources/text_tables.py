@@ -110,7 +110,8 @@ def tsv_long_form(tsv: DataFrame) -> DataFrame:
     fields and extra fields are dropped.  ``\\N`` is null, text is kept as
     written, ``num_value`` is the value when it is an integer or decimal.
     """
-    data = tsv.filter(F.col("line_no") > 0).dropDuplicates(["dataset", "drop_date", "line_no"])
+    # Each (dataset, drop_date, line_no) is landed once: no copy removal needed.
+    data = tsv.filter(F.col("line_no") > 0)
     heads = F.broadcast(tsv_headers(tsv))
     rows = data.join(heads, ["dataset", "drop_date"], "inner").select(
         "dataset", "drop_date", F.col("line_no").cast("bigint").alias("line_no"),
