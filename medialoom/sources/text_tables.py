@@ -80,8 +80,8 @@ def parse_traffic_lines(traffic: DataFrame, line: str = "line", source_file: str
         "line",
         F.get("_f", 0).alias("project"),
         F.get("_f", 1).alias("title"),
-        views_txt.try_cast("bigint").alias("views"),
-        bytes_txt.try_cast("bigint").alias("bytes"),
+        F.when(views_txt.rlike(COUNT_PATTERN), views_txt.try_cast("bigint")).alias("views"),
+        F.when(bytes_txt.rlike(COUNT_PATTERN), bytes_txt.try_cast("bigint")).alias("bytes"),
         reason.alias("reason"),
     )
 
