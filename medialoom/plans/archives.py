@@ -76,21 +76,6 @@ def object_inventory_scan(spark: SparkSession, root: str) -> DataFrame:
     return build_object_inventory(read_table(spark, root, "stored_objects"))
 
 
-def scan_object_store(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Inventory of a real object store prefix: (dest, size) per file.
-
-    Only ``path`` and ``length`` are selected, so file contents are never read.
-    """
-    r = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    df = r.load(path).select("path", "length")
-    return df.select(
-        F.regexp_replace(F.col("path"), r"^file:", "").alias("dest"),
-        F.col("length").alias("size"),
-    ).filter(F.col("size") > 0)
-
-
 # ---------------------------------------------------------------------------
 # Directory listings and part indexes
 
