@@ -119,3 +119,20 @@ def test_revision_history_xml(spark, scratch):
     assert got[1]["text"] == "== H ==\n[[Beta|b]]"
     assert got[0]["revision_timestamp"] == dt.datetime(2004, 1, 20, 18, 34, 59)
     assert got[0]["source_file"] == "enwiki-pages-meta-history1.xml"
+
+
+def test_revision_history_several_wikis_in_one_folder(spark, scratch):
+    # Made-up dumps of two wikis whose revision ids collide.
+    page = """<mediawiki><page><title>{t}</title><id>{p}</id>
+ <revision><id>70</id><timestamp>2004-01-20T18:34:59Z</timestamp><contributor><username>Ann</username><id>3</id></contributor>
+  <text xml:space="preserve">{body}</text></revision>
+</page></mediawiki>"""
+    os.makedirs(f"{scratch}/dumps")
+    for wiki, title, pid, body in [("enwiki", "Alpha", 7, "[[Beta]]"), ("itwiki", "Gamma", 9, "  spaced  ")]:
+        with open(f"{scratch}/dumps/{wiki}-20200501-pages-meta-history1.xml", "w") as h:
+            h.write(page.format(t=title, p=pid, body=body))
+    got = scan_revision_history(spark, f"{scratch}/dumps").orderBy("wiki").collect()
+    assert [(r["wiki"], r["page_id"], r["page_title"], r["revision_id"], r["text"]) for r in got] == [
+        ("enwiki", 7, "Alpha", 70, "[[Beta]]"),
+        ("itwiki", 9, "Gamma", 70, "  spaced  "),
+    ]
