@@ -5,6 +5,12 @@ only the URI differs) and rely on Spark's output committer, so a failed job
 leaves no partial partition behind.  Partition columns come last in a
 layout, and partition values are written as zero-padded text so that they
 read back as text.
+
+Rows are clustered by the partition columns with Spark's ``rebalance`` hint
+rather than a plain hash repartition: adaptive execution then splits a
+partition value that holds a large share of the rows (one hot day or
+category) over several tasks and files, and merges small ones, so neither
+one task nor one file has to take a hot value whole.
 """
 
 from __future__ import annotations
@@ -27,6 +33,11 @@ def date_parts(df: DataFrame, day: str, prefix: str = "") -> DataFrame:
     })
 
 
+def _clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows grouped by ``by`` for a partitioned write, hot values split."""
+    return df.hint("rebalance", *by)
+
+
 def _dynamic(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
@@ -37,7 +48,7 @@ def write_partitioned(df: DataFrame, root: str, by: Sequence[str], mode: str = "
     Rows are clustered by the partition columns first, so each task writes
     few files."""
     _dynamic(df)
-    df.repartition(*by).write.mode(mode).partitionBy(*by).parquet(root)
+    _clustered(df, by).write.mode(mode).partitionBy(*by).parquet(root)
 
 
 def write_raw_json(df: DataFrame, root: str, by: Sequence[str], body: str = "body",
@@ -45,7 +56,7 @@ def write_raw_json(df: DataFrame, root: str, by: Sequence[str], body: str = "bod
     """One line per response: the body exactly as landed, non-ASCII text
     unescaped; the file suffix follows the codec."""
     _dynamic(df)
-    df.select(*by, body).repartition(*by).write.mode("overwrite").partitionBy(*by).option(
+    _clustered(df.select(*by, body), by).write.mode("overwrite").partitionBy(*by).option(
         "compression", compression
     ).text(root)
 
@@ -54,7 +65,7 @@ def write_id_list(df: DataFrame, root: str, by: Sequence[str] = ("list_date", "s
                   compression: str = "gzip") -> None:
     """CSV id lists with the single header ``ids``, one folder per list."""
     _dynamic(df)
-    df.select(*by, "ids").repartition(*by).write.mode("overwrite").partitionBy(*by).option(
+    _clustered(df.select(*by, "ids"), by).write.mode("overwrite").partitionBy(*by).option(
         "header", "true"
     ).option("compression", compression).csv(root)
 
@@ -87,7 +98,7 @@ def write_idempotent(df: DataFrame, root: str, by: Sequence[str], on_exists: str
         return
     have = existing_partitions(df.sparkSession, root, by)
     new = df if have is None else df.join(F.broadcast(have), list(by), "left_anti")
-    new.repartition(*by).write.mode("append").partitionBy(*by).parquet(root)
+    _clustered(new, by).write.mode("append").partitionBy(*by).parquet(root)
 
 
 def write_features_and_stats(features: DataFrame, stats: DataFrame, features_root: str, stats_root: str,
@@ -98,7 +109,7 @@ def write_features_and_stats(features: DataFrame, stats: DataFrame, features_roo
     published statistics file always describes complete link files.
     """
     _dynamic(features)
-    features.repartition(*by).write.mode("overwrite").partitionBy(*by).option("header", "true").option(
+    _clustered(features, by).write.mode("overwrite").partitionBy(*by).option("header", "true").option(
         "compression", "gzip"
     ).option("escape", '"').csv(features_root)
     stats.coalesce(1).write.mode("overwrite").parquet(stats_root)
