@@ -137,6 +137,36 @@ def pagecount_destinations(parts: DataFrame) -> DataFrame:
     )
 
 
+PAGECOUNT_COLUMNS = ["lang", "month", "hour", "project", "title", "views", "bytes", "source_file"]
+
+
+def build_ingest_pagecounts(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Typed page counts of the chosen part files that have landed.
+
+    ``lines`` are (source_file, line) with the stored key of each file; a
+    line counts only when its file is the destination of a part chosen for
+    a language, and it is labelled with that language (a part indexed under
+    two languages is stored, and counted, under both).  Lines are parsed
+    like page views: four fields, non-negative integer counts.  The chosen
+    parts are one row per listed file, so the join is against a table as
+    small as the listings.
+    """
+    dests = pagecount_destinations(parts).select(F.col("dest").alias("source_file"), "lang").distinct()
+    parsed = parse_traffic_lines(lines).filter(F.col("reason").isNull())
+    return parsed.join(dests, "source_file", "inner").select(*PAGECOUNT_COLUMNS)
+
+
+def landed_pagecount_lines(spark: SparkSession, storage_root: str) -> DataFrame:
+    """(source_file, line) of the stored pagecount files under
+    ``storage_root``, keyed by their path relative to it."""
+    from ..sources.files import read_lines
+
+    base = storage_root.rstrip("/")
+    lines = read_lines(spark, f"{base}/pagecounts-raw-sorted", "pagecounts-*")
+    rel = F.regexp_extract("source_file", r"(pagecounts-raw-sorted/[^/]+/[^/]+/[^/]+)$", 1)
+    return lines.select(rel.alias("source_file"), "line")
+
+
 # ---------------------------------------------------------------------------
 # Dump manifests
 

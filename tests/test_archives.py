@@ -89,3 +89,32 @@ def test_byte_ranges_tile_each_file(spark, sizes, chunk):
         assert blocks[0][1] == 0 and sum(b[2] for b in blocks) == s
         assert all(b[2] == chunk for b in blocks[:-1]) and 0 < blocks[-1][2] <= chunk
         assert all(blocks[k][1] + blocks[k][2] == blocks[k + 1][1] for k in range(len(blocks) - 1))
+
+
+def test_pagecounts_of_chosen_parts_round_trip(spark, scratch):
+    import gzip
+    import os
+
+    from medialoom.plans.archives import build_ingest_pagecounts, landed_pagecount_lines
+
+    # Made-up part choices and hourly pagecount files.
+    parts = spark.createDataFrame(
+        [("2008-05", "en", "pagecounts-20080501-000000.gz"), ("2008-05", "it", "pagecounts-20080501-000000.gz")],
+        "month string, lang string, file string",
+    )
+    files = {
+        "en/2008-05/pagecounts-20080501-000000.gz": ["en Main_Page 42 5000", "en Bad_Line x 1", "en Extra 1 2 3"],
+        "it/2008-05/pagecounts-20080501-000000.gz": ["it Pagina 7 100"],
+        "de/2008-05/pagecounts-20080501-000000.gz": ["de Seite 9 90"],  # landed but not chosen
+    }
+    for rel, lines in files.items():
+        path = f"{scratch}/pagecounts-raw-sorted/{rel}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with gzip.open(path, "wt") as h:
+            h.write("\n".join(lines) + "\n")
+    got = build_ingest_pagecounts(landed_pagecount_lines(spark, scratch), parts).collect()
+    assert sorted((r["lang"], r["month"], r["project"], r["title"], r["views"], r["bytes"]) for r in got) == [
+        ("en", "2008-05", "en", "Main_Page", 42, 5000),
+        ("it", "2008-05", "it", "Pagina", 7, 100),
+    ]
+    assert {r["hour"] for r in got} == {dt.datetime(2008, 5, 1, 0, 0)}
