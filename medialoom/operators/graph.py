@@ -71,9 +71,9 @@ def pagerank(
     damping: float = DAMPING,
     tol: float = 1e-7,
     max_iter: int = 1000,
-    check_every: int = 5,
-    exact_max_nodes: int = 200_000,
-    exact_max_edges: int = 2_000_000,
+    check_every: int = 10,
+    exact_max_nodes: int = 50_000,
+    exact_max_edges: int = 500_000,
 ) -> DataFrame:
     """PageRank of every node of every graph; ranks sum to 1 per graph.
 
@@ -121,52 +121,60 @@ def _per_small_graph(n, e, small_keys, keys, fn, out_schema: str) -> DataFrame:
 def _pagerank_distributed(
     n: DataFrame, e: DataFrame, keys: list[str], damping: float, tol: float, max_iter: int, check_every: int
 ) -> DataFrame:
-    """Power iteration as joins; every row carries its graph's N and whether
-    the node is dangling, so one step is one join, two aggregates and a
-    join with a one-row-per-graph table of dangling mass."""
-    spark = n.sparkSession
+    """Power iteration as joins.
+
+    Iterates x = (1-d)/N + d * (sum of x(u)/out(u) over in-neighbours u),
+    where dangling pages pass on nothing, and divides x by its sum per graph
+    at the end.  That normalized fixed point is exactly the PageRank with
+    the dangling mass spread over all N pages, since both solve
+    (I - d P^T) x = const * 1; each step then reads the previous vector
+    once, so the plan between checkpoints grows linearly, with no per-graph
+    side table.
+
+    The steps between two checkpoints form one lazy plan, so the exchange
+    of the edge weights (u, v, 1/out(u)) by source is computed once per
+    segment and reused by every step in it; each step adds only the
+    partially aggregated contributions per target and the rank vector.
+    Lineage is cut every ``check_every`` steps, where the error bound of
+    every graph is also checked.
+    """
     out = e.groupBy(*keys, "u").agg(F.count(F.lit(1)).alias("out"))
     sizes = n.groupBy(*keys).agg(F.count(F.lit(1)).alias("N"))
-    w = _checkpoint(e.join(out, [*keys, "u"]).select(*keys, "u", "v", (1.0 / F.col("out")).alias("w")))
-    ranks = _checkpoint(
-        n.join(sizes, keys)
-        .join(out.withColumnRenamed("u", "v"), [*keys, "v"], "left")
-        .select(*keys, "v", "N", F.col("out").isNull().alias("dangling"), (1.0 / F.col("N")).alias("r"),
-                F.lit(None).cast("double").alias("r0"))
+    w = _checkpoint(
+        e.join(out, [*keys, "u"]).select(*keys, "u", "v", (1.0 / F.col("out")).alias("w"))
     )
-    if ranks.isEmpty():
-        return spark.createDataFrame([], ranks.select(*keys, "v", "r").schema)
+    info = _checkpoint(n.join(sizes, keys).select(*keys, "v", "N"))
+    x = info.select(*keys, "v", "N", (1.0 / F.col("N")).alias("x"))
 
-    def step(r: DataFrame) -> DataFrame:
-        contrib = w.join(r.select(*keys, F.col("v").alias("u"), "r"), [*keys, "u"]).groupBy(*keys, "v").agg(
-            F.sum(F.col("r") * F.col("w")).alias("c")
+    def step(cur: DataFrame) -> DataFrame:
+        src = cur.select(*keys, F.col("v").alias("u"), F.col("x").alias("xu"))
+        contrib = w.join(src.hint("shuffle_hash"), [*keys, "u"]).groupBy(*keys, "v").agg(
+            F.sum(F.col("xu") * F.col("w")).alias("c")
         )
-        dm = r.filter("dangling").groupBy(*keys).agg(F.sum("r").alias("dm"))
-        return (
-            r.select(*keys, "v", "N", "dangling", F.col("r").alias("r0"))
-            .join(contrib, [*keys, "v"], "left")
-            .join(dm, keys, "left")
-            .select(
-                *keys, "v", "N", "dangling",
-                ((1.0 - damping) / F.col("N")
-                 + damping * (F.coalesce("c", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / F.col("N"))).alias("r"),
-                "r0",
-            )
+        return info.join(contrib, [*keys, "v"], "left").select(
+            *keys, "v", "N", ((1.0 - damping) / F.col("N") + damping * F.coalesce("c", F.lit(0.0))).alias("x")
         )
 
-    factor = damping / (1.0 - damping)
+    # The step is a contraction by d in L1, so ||x_k - x*|| <= d/(1-d) ||x_k - x_(k-1)||;
+    # x*(v) >= (1-d)/N and sum(x*) >= 1-d, so twice that error times N/(1-d)
+    # caps the relative error of every normalized rank.
+    factor = 2.0 * damping / (1.0 - damping) / (1.0 - damping)
     for i in range(1, max_iter + 1):
-        ranks = step(ranks)
         if i % check_every == 0 or i == max_iter:
-            ranks = _checkpoint(ranks)
+            prev = _checkpoint(x)
+            x = _checkpoint(step(prev))
             bound = (
-                ranks.groupBy(*keys).agg(F.sum(F.abs(F.col("r") - F.col("r0"))).alias("delta"), F.first("N").alias("N"))
-                .select((F.col("delta") * factor * F.col("N") / (1.0 - damping)).alias("b"))
+                x.join(prev.select(*keys, "v", F.col("x").alias("x0")), [*keys, "v"])
+                .groupBy(*keys).agg((F.sum(F.abs(F.col("x") - F.col("x0"))) * F.first("N")).alias("b"))
                 .agg(F.max("b")).first()[0]
             )
-            if bound is None or bound < tol:
+            if bound is None or bound * factor < tol:
                 break
-    return ranks.select(*keys, "v", "r")
+        else:
+            x = step(x)
+    total = x.groupBy(*keys).agg(F.sum("x").alias("s"))
+    # One row per graph: bounded by the number of graphs, not their size.
+    return x.join(F.broadcast(total), keys).select(*keys, "v", (F.col("x") / F.col("s")).alias("r"))
 
 
 def connected_components(
@@ -177,8 +185,8 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     max_rounds: int = 200,
-    exact_max_nodes: int = 200_000,
-    exact_max_edges: int = 2_000_000,
+    exact_max_nodes: int = 50_000,
+    exact_max_edges: int = 500_000,
 ) -> DataFrame:
     """Weakly connected components labelled by their smallest node id.
 
