@@ -10,7 +10,7 @@ WITH ok AS (
          json_extract_string(u.e, '$.deviationid') AS deviationid
   FROM ok, unnest(json_extract(body, '$.results[*]')) WITH ORDINALITY AS u(e, pos)
 )
-SELECT author_userid, arg_max(username, (fetched_at, response_id, pos)) AS username,
+SELECT author_userid, arg_max_null(username, (fetched_at, response_id, pos)) AS username,
        count(DISTINCT deviationid) AS artworks, count(DISTINCT scope) AS featured_days
 FROM e WHERE author_userid IS NOT NULL
 GROUP BY author_userid
