@@ -249,9 +249,15 @@ def positional_metadata_join(spark: SparkSession, root: str) -> DataFrame:
 # Popular listings
 
 def kept_popular_elements(log: DataFrame, timeranges=TIMERANGES) -> DataFrame:
-    """Results of accepted popular pages below the offset cap, with position."""
-    timeranges = validate_timeranges(timeranges)
-    pages = label_popular_attempts(log.filter(F.col("timerange").isin(*timeranges)), with_results=True)
+    """Results of accepted popular pages below the offset cap, with position.
+
+    Only the given time ranges are read; ``None`` keeps attempts of any
+    time range, as recorded.
+    """
+    if timeranges is not None:
+        timeranges = validate_timeranges(timeranges)
+        log = log.filter(F.col("timerange").isin(*timeranges))
+    pages = label_popular_attempts(log, with_results=True)
     kept = pages.filter(F.col("label").isin(*KEPT_LABELS) & (F.col("offset") < MAX_OFFSET))
     return kept.select(
         "response_id", "run_id", "scope", "timerange", "seq", "offset", "fetched_at",
@@ -388,8 +394,9 @@ def category_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_popular_positions(log: DataFrame) -> DataFrame:
-    """Best listing position per artwork, run, category and time range."""
-    el = kept_popular_elements(log).select(
+    """Best listing position per artwork, run, category and time range, over
+    every recorded time range."""
+    el = kept_popular_elements(log, timeranges=None).select(
         "run_id", "timerange", F.col("scope").alias("category"),
         F.col("a.deviationid").alias("deviationid"),
         (F.col("offset") + F.col("pos") + 1).cast("bigint").alias("position"),
