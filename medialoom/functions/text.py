@@ -45,3 +45,27 @@ def normalize_title(c: Column | str) -> Column:
 def snapshot_date(path: Column | str) -> Column:
     """Date in a ``snapshot.<yyyy-mm-dd>.csv.gz`` file name."""
     return F.regexp_extract(_c(path), r"snapshot\.(\d{4}-\d{2}-\d{2})\.csv", 1).try_cast("date")
+
+
+# An escaped UTF-16 surrogate pair: high surrogate D800-DBFF, low surrogate DC00-DFFF.
+_SURROGATE_PAIR = r"(?i)\\u(d[89ab][0-9a-f]{2})\\u(d[c-f][0-9a-f]{2})"
+
+
+def raw_supplementary(c: Column | str) -> Column:
+    r"""JSON text with escaped surrogate pairs written as the characters they encode.
+
+    When ``from_json`` keeps a nested value as text it re-serializes it, and
+    writes characters outside the Basic Multilingual Plane (emoji) as escaped
+    pairs such as ``\uD83D\uDE00`` while other text stays raw.  Writing
+    them raw makes the text compact JSON with every character as itself.
+    Only the pairs found in a value are decoded, in the JVM.
+    """
+    col = _c(c)
+    pairs = F.regexp_extract_all(col, F.lit(_SURROGATE_PAIR), 0)
+    return F.aggregate(
+        F.array_distinct(pairs), col,
+        lambda acc, m: F.replace(
+            acc, m, F.decode(F.unhex(F.concat(F.substring(m, 3, 4), F.substring(m, 9, 4))), "UTF-16BE")
+        ),
+    )
+

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.arrays import pluck
 from ..functions.responses import is_ok
+from ..functions.text import raw_supplementary
 from ..functions.time import from_epoch, truncate_millis, utc_wall, wall_clock
 from ..lake import read_table, responses
 from ..operators.ordering import latest_by, number_within
@@ -368,7 +369,8 @@ def build_distinct_listing_records(log: DataFrame) -> DataFrame:
         "run_id", "scope", F.explode(F.from_json("body", schemas.LISTING_TEXT)["results"]).alias("record")
     )
     return rec.filter(F.col("record").isNotNull()).distinct().select(
-        "run_id", "scope", F.get_json_object("record", "$.deviationid").alias("deviationid"), "record"
+        "run_id", "scope", F.get_json_object("record", "$.deviationid").alias("deviationid"),
+        raw_supplementary("record").alias("record"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.arrays import count_where, map_get_or, pluck, single_or_null, size_or_zero
 from ..functions.responses import response_status
-from ..functions.text import replace_prefix
+from ..functions.text import raw_supplementary, replace_prefix
 from ..functions.time import parse_timestamp
 from ..lake import read_table, responses
 from ..operators.ordering import latest_by, number_within
@@ -218,7 +218,8 @@ def build_episode_documents(log: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("page", F.col("doc.data").alias("data")))).alias("p")
     )
     return docs.select("run_id", "id", F.flatten("p.data").alias("episodes")).select(
-        "run_id", "id", F.size("episodes").cast("bigint").alias("n_episodes"), "episodes"
+        "run_id", "id", F.size("episodes").cast("bigint").alias("n_episodes"),
+        F.transform("episodes", raw_supplementary).alias("episodes"),
     )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from medialoom.functions.arrays import map_get_or, pluck, single_or_null, size_or_zero
 from medialoom.functions.responses import response_status
-from medialoom.functions.text import base_name, category_slug, normalize_title, snapshot_date, zero_pad
+from medialoom.functions.text import (
+    base_name, category_slug, normalize_title, raw_supplementary, snapshot_date, zero_pad,
+)
 from medialoom.functions.time import day_spine, from_epoch, month_spine, wall_clock
 
 
@@ -19,6 +21,19 @@ def test_category_slug(spark):
     assert one(spark, category_slug, None, "string") is None
 
 
+def test_raw_supplementary_decodes_only_escaped_pairs(spark):
+    def nested_text(doc):
+        return spark.createDataFrame([(doc,)], "b string").select(
+            raw_supplementary(F.from_json("b", "struct<r:array<string>>")["r"][0]).alias("t")
+        ).first()["t"]
+
+    assert nested_text('{"r": [{"t": "д😀 😀x"}]}') == '{"t":"д😀 😀x"}'
+    # An escaped backslash before a literal 'uD83D' is text, not an escape.
+    assert nested_text('{"r": [{"t": "a\\\\uD83D\\\\uDE00"}]}') == '{"t":"a\\\\uD83D\\\\uDE00"}'
+    assert nested_text('{"r": [{"t": "\\\\😀"}]}') == '{"t":"\\\\😀"}'
+    assert one(spark, raw_supplementary, None, "string") is None
+
+
 def test_zero_pad_keeps_long_values(spark):
     assert one(spark, zero_pad, 7, "bigint") == "00007"
     assert one(spark, zero_pad, 1234567, "bigint") == "1234567"
