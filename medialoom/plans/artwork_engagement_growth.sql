@@ -1,6 +1,6 @@
 -- First and last observed counters per artwork over every metadata sample, and the views gained.
 WITH ok AS (
-  SELECT DISTINCT response_id, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'metadata' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
 ), s AS (

@@ -1,6 +1,6 @@
 -- Distinct artworks and featured days per author in the ok daily listings, with the latest username.
 WITH ok AS (
-  SELECT DISTINCT response_id, scope, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, scope, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'daily' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
 ), e AS (

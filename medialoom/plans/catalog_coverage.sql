@@ -6,7 +6,7 @@ WITH seeds AS (
   SELECT DISTINCT seed_list, id FROM seeds WHERE id IS NOT NULL
 ), r AS (
   SELECT DISTINCT response_id, endpoint, TRY_CAST(scope AS BIGINT) AS id, fetched_at, transport_error, body
-  FROM api_responses WHERE endpoint IN ('movie', 'series')
+  FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses WHERE endpoint IN ('movie', 'series')
 ), latest AS (
   SELECT *, (body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT') AS is_object FROM r
   QUALIFY row_number() OVER (PARTITION BY endpoint, id ORDER BY fetched_at DESC, response_id DESC) = 1

@@ -1,7 +1,7 @@
 -- Artworks kept in two or more categories of one popular run and time range.
 WITH r AS (
   SELECT DISTINCT response_id, run_id, scope, timerange, seq, "offset", transport_error, body
-  FROM api_responses WHERE endpoint = 'popular'
+  FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses WHERE endpoint = 'popular'
 ), a AS (
   SELECT *, (body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT') AS is_object FROM r
 ), b AS (

@@ -1,7 +1,7 @@
 -- Daily picks (latest listing per day and artwork) joined to the latest ok metadata element
 -- of the same day; picks without metadata drop out.
 WITH ok AS (
-  SELECT DISTINCT response_id, endpoint, scope, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, endpoint, scope, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint IN ('daily', 'metadata') AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
 ), picks AS (

@@ -1,6 +1,6 @@
 -- Every id in the results of an ok daily response, listed under its day.
 WITH ok AS (
-  SELECT DISTINCT response_id, scope, body FROM api_responses
+  SELECT DISTINCT response_id, scope, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'daily' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
 )

@@ -2,9 +2,9 @@
 -- stamped with the run's first fetch time.
 WITH runs AS (
   SELECT run_id, date_trunc('millisecond', CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP)) AS run_time
-  FROM api_responses GROUP BY run_id
+  FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
 ), ok AS (
-  SELECT DISTINCT response_id, run_id, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'metadata' AND regexp_full_match(scope, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
     AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')

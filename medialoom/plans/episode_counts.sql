@@ -1,10 +1,10 @@
 -- Episodes fetched per series and run: data sizes of the latest ok response of each page,
 -- nothing when page 1 never succeeded.
 WITH runs AS (
-  SELECT DISTINCT run_id, TRY_CAST(scope AS BIGINT) AS id FROM api_responses
+  SELECT DISTINCT run_id, TRY_CAST(scope AS BIGINT) AS id FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'series' AND TRY_CAST(scope AS BIGINT) IS NOT NULL
 ), ok AS (
-  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, page, seq, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, page, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'episodes' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error') AND NOT json_exists(body, '$.error')
     AND page IS NOT NULL

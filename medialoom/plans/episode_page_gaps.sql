@@ -1,6 +1,6 @@
 -- Expected episode pages with no ok response, per series and run; only page 1 when page 1 failed.
 WITH e AS (
-  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, page, seq, transport_error, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, page, seq, transport_error, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'episodes' AND TRY_CAST(scope AS BIGINT) IS NOT NULL
 ), s AS (
   SELECT *, (transport_error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'

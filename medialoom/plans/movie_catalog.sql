@@ -3,7 +3,7 @@ WITH seeds AS (
   SELECT DISTINCT TRY_CAST(trim(seed_value) AS BIGINT) AS id FROM crawl_seeds
   WHERE seed_list = 'movies' AND TRY_CAST(trim(seed_value) AS BIGINT) IS NOT NULL
 ), ok AS (
-  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'movie' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error') AND NOT json_exists(body, '$.error')
 ), latest AS (
@@ -26,7 +26,7 @@ WITH seeds AS (
     END AS reason
   FROM f
 ), runs AS (
-  SELECT run_id, min(fetched_at) AS scrapedate FROM api_responses GROUP BY run_id
+  SELECT run_id, min(fetched_at) AS scrapedate FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
 ), p AS (
   SELECT r.*, ru.scrapedate,
          list_filter(json_extract(d, '$.translations[*]'), lambda t: json_extract(t, '$.is_primary')::VARCHAR = 'true') AS prim,

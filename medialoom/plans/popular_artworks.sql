@@ -2,7 +2,7 @@
 -- ok metadata element of the run with the same scope.
 WITH r AS (
   SELECT DISTINCT response_id, run_id, scope, timerange, seq, "offset", transport_error, body
-  FROM api_responses WHERE endpoint = 'popular'
+  FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses WHERE endpoint = 'popular'
 ), a AS (
   SELECT *, (body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT') AS is_object FROM r
 ), b AS (
@@ -50,7 +50,7 @@ WITH r AS (
   SELECT run_id, timerange, scope, deviationid, arg_max(e, (seq, pos, response_id)) AS a
   FROM cand WHERE deviationid IS NOT NULL GROUP BY ALL
 ), mok AS (
-  SELECT DISTINCT response_id, run_id, scope, seq, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, scope, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'metadata' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
 ), meta AS (
@@ -60,7 +60,7 @@ WITH r AS (
   WHERE json_extract_string(u.e, '$.deviationid') IS NOT NULL
   GROUP BY ALL
 ), runs AS (
-  SELECT run_id, CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP) AS run_time FROM api_responses GROUP BY run_id
+  SELECT run_id, CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP) AS run_time FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
 )
 SELECT p.run_id, p.timerange, p.scope AS popular_category, p.deviationid,
        json_extract_string(a, '$.printid') AS printid,

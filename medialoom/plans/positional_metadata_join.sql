@@ -1,7 +1,7 @@
 -- The older sort-and-zip join: listed and metadata ids of each day, each sorted and numbered,
 -- paired by number and kept where the ids agree.
 WITH ok AS (
-  SELECT DISTINCT response_id, endpoint, scope, body FROM api_responses
+  SELECT DISTINCT response_id, endpoint, scope, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint IN ('daily', 'metadata') AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
 ), listed AS (

@@ -1,7 +1,7 @@
 -- Ok responses once each, with their archive day and key; bodies kept byte for byte.
 WITH s AS (
   WITH r AS (
-    SELECT DISTINCT response_id, run_id, endpoint, scope, seq, fetched_at, transport_error, body FROM api_responses
+    SELECT DISTINCT response_id, run_id, endpoint, scope, seq, fetched_at, transport_error, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   ), d AS (
     SELECT *, (body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT') AS is_object FROM r
   )

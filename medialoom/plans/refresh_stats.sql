@@ -1,8 +1,8 @@
 -- Fresh counters of ids listed in the days before each stats run, from that run's metadata of the list.
 WITH runs AS (
-  SELECT run_id, CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP) AS t FROM api_responses GROUP BY run_id
+  SELECT run_id, CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP) AS t FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
 ), ok AS (
-  SELECT DISTINCT response_id, run_id, scope, seq, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, scope, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'metadata' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
     AND NOT regexp_full_match(scope, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(scope, '/')

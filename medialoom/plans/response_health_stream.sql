@@ -1,7 +1,7 @@
 -- Final hourly counts of the response stream per endpoint and status, each response counted once.
 WITH s AS (
   WITH r AS (
-    SELECT DISTINCT response_id, run_id, endpoint, scope, fetched_at, transport_error, body FROM api_responses
+    SELECT DISTINCT response_id, run_id, endpoint, scope, fetched_at, transport_error, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   ), d AS (
     SELECT *, (body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT') AS is_object FROM r
   )

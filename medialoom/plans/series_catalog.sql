@@ -4,7 +4,7 @@ WITH seeds AS (
   SELECT DISTINCT TRY_CAST(trim(seed_value) AS BIGINT) AS id FROM crawl_seeds
   WHERE seed_list = 'series' AND TRY_CAST(trim(seed_value) AS BIGINT) IS NOT NULL
 ), ok AS (
-  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'series' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error') AND NOT json_exists(body, '$.error')
 ), latest AS (
@@ -23,10 +23,10 @@ WITH seeds AS (
   FROM latest
 ), imgs AS (
     WITH runs AS (
-      SELECT DISTINCT run_id, TRY_CAST(scope AS BIGINT) AS id FROM api_responses
+      SELECT DISTINCT run_id, TRY_CAST(scope AS BIGINT) AS id FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
       WHERE endpoint = 'series' AND TRY_CAST(scope AS BIGINT) IS NOT NULL
     ), ok AS (
-      SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, seq, body FROM api_responses
+      SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
       WHERE endpoint = 'images' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
         AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error') AND NOT json_exists(body, '$.error')
     ), latest AS (
@@ -42,10 +42,10 @@ WITH seeds AS (
     FROM runs r LEFT JOIN latest l ON l.run_id = r.run_id AND l.id = r.id
 ), eps AS (
     WITH runs AS (
-      SELECT DISTINCT run_id, TRY_CAST(scope AS BIGINT) AS id FROM api_responses
+      SELECT DISTINCT run_id, TRY_CAST(scope AS BIGINT) AS id FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
       WHERE endpoint = 'series' AND TRY_CAST(scope AS BIGINT) IS NOT NULL
     ), ok AS (
-      SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, page, seq, body FROM api_responses
+      SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, page, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
       WHERE endpoint = 'episodes' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
         AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error') AND NOT json_exists(body, '$.error')
         AND page IS NOT NULL
@@ -60,7 +60,7 @@ WITH seeds AS (
     SELECT r.run_id, r.id, CAST(coalesce(c.n, 0) AS BIGINT) AS num_episodes
     FROM runs r LEFT JOIN counted c ON c.run_id = r.run_id AND c.id = r.id
 ), runs AS (
-  SELECT run_id, min(fetched_at) AS scrapedate FROM api_responses GROUP BY run_id
+  SELECT run_id, min(fetched_at) AS scrapedate FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
 ), flat AS (
   SELECT TRY_CAST(json_extract(d, '$.id') AS BIGINT) AS id, r.run_id,
          json_extract_string(d, '$.seriesId') AS seriesId, json_extract_string(d, '$.seriesName') AS seriesName,

@@ -3,7 +3,7 @@ WITH seeds AS (
   SELECT DISTINCT TRY_CAST(trim(seed_value) AS BIGINT) AS id FROM crawl_seeds
   WHERE seed_list = 'series' AND TRY_CAST(trim(seed_value) AS BIGINT) IS NOT NULL
 ), ok AS (
-  SELECT DISTINCT response_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM api_responses
+  SELECT DISTINCT response_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'series' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
     AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error') AND NOT json_exists(body, '$.error')
 ), latest AS (

@@ -3,9 +3,9 @@
 WITH daily AS (
     WITH runs AS (
       SELECT run_id, date_trunc('millisecond', CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP)) AS run_time
-      FROM api_responses GROUP BY run_id
+      FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
     ), ok AS (
-      SELECT DISTINCT response_id, run_id, fetched_at, body FROM api_responses
+      SELECT DISTINCT response_id, run_id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
       WHERE endpoint = 'metadata' AND regexp_full_match(scope, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
         AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
         AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
@@ -29,10 +29,10 @@ WITH daily AS (
 ), popular AS (
     WITH runs AS (
       SELECT run_id, date_trunc('millisecond', CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP)) AS run_time
-      FROM api_responses GROUP BY run_id
+      FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
     ), ok AS (
-      SELECT DISTINCT response_id, run_id, seq, body FROM api_responses
-      WHERE endpoint = 'metadata' AND run_id IN (SELECT run_id FROM api_responses WHERE endpoint = 'popular')
+      SELECT DISTINCT response_id, run_id, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
+      WHERE endpoint = 'metadata' AND run_id IN (SELECT run_id FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses WHERE endpoint = 'popular')
         AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
         AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
     ), e AS (
@@ -54,9 +54,9 @@ WITH daily AS (
     FROM w JOIN runs r ON r.run_id = w.run_id
 ), refresh AS (
     WITH runs AS (
-      SELECT run_id, CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP) AS t FROM api_responses GROUP BY run_id
+      SELECT run_id, CAST(timezone('UTC', min(fetched_at)) AS TIMESTAMP) AS t FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses GROUP BY run_id
     ), ok AS (
-      SELECT DISTINCT response_id, run_id, scope, seq, body FROM api_responses
+      SELECT DISTINCT response_id, run_id, scope, seq, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
       WHERE endpoint = 'metadata' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)
         AND json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.Error')
         AND NOT regexp_full_match(scope, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(scope, '/')
@@ -84,7 +84,7 @@ WITH daily AS (
         AND l.list_date BETWEEN CAST(r.t AS DATE) - 3 AND CAST(r.t AS DATE) - 1
     )
 ), ranges AS (
-  SELECT DISTINCT run_id, 'popular-' || timerange AS source_list FROM api_responses
+  SELECT DISTINCT run_id, 'popular-' || timerange AS source_list FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'popular' AND timerange IS NOT NULL
 ), s AS (
   SELECT run_id, deviationid, 'daily' AS source_list, stats_time, views, favourites, comments, downloads FROM daily
