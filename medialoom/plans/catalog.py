@@ -9,7 +9,7 @@ title's pages never need more than one task's memory beyond its own episodes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -38,11 +38,22 @@ SERIES_TEXT = [
 ]
 
 
+# A seed is an integer when its trimmed text is digits, optionally with a
+# zero fraction ("300306.0", as ids come out of float-typed exports).
+INTEGER_SEED = r"^[+-]?[0-9]+(\.0*)?$"
+
+
+def seed_id(value: str = "seed_value") -> Column:
+    """The integer a seed value denotes, or NULL when it is not an integer."""
+    v = F.trim(F.col(value))
+    return F.when(v.rlike(INTEGER_SEED), F.regexp_extract(v, r"^[+-]?[0-9]+", 0).try_cast("bigint"))
+
+
 def seed_ids(seeds: DataFrame, seed_list: str) -> DataFrame:
     """Distinct integer seeds of a list; padded values are trimmed, others ignored."""
     return (
         seeds.filter(F.col("seed_list") == seed_list)
-        .select(F.trim("seed_value").try_cast("bigint").alias("id"))
+        .select(seed_id().alias("id"))
         .filter(F.col("id").isNotNull())
         .distinct()
     )
@@ -342,7 +353,7 @@ def build_catalog_coverage(seeds: DataFrame, log: DataFrame) -> DataFrame:
             F.lit(seed_list).alias("seed_list"), F.coalesce("status", F.lit("never")).alias("outcome")
         )
         invalid = (
-            seeds.filter((F.col("seed_list") == seed_list) & F.trim("seed_value").try_cast("bigint").isNull())
+            seeds.filter((F.col("seed_list") == seed_list) & seed_id().isNull())
             .select("seed_value").distinct()
             .select(F.lit(seed_list).alias("seed_list"), F.lit("invalid_seed").alias("outcome"))
         )

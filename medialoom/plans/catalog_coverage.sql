@@ -1,6 +1,6 @@
 -- Outcome of each distinct valid seed from its latest movie or series response; invalid seeds apart.
 WITH seeds AS (
-  SELECT DISTINCT seed_list, seed_value, TRY_CAST(trim(seed_value) AS BIGINT) AS id
+  SELECT DISTINCT seed_list, seed_value, CASE WHEN regexp_full_match(trim(seed_value), '[+-]?[0-9]+([.]0*)?') THEN TRY_CAST(regexp_extract(trim(seed_value), '^[+-]?[0-9]+') AS BIGINT) END AS id
   FROM crawl_seeds WHERE seed_list IN ('movies', 'series')
 ), valid AS (
   SELECT DISTINCT seed_list, id FROM seeds WHERE id IS NOT NULL

@@ -1,7 +1,7 @@
 -- Flat movies of the seeds' latest ok documents, rejects left out.
 WITH seeds AS (
-  SELECT DISTINCT TRY_CAST(trim(seed_value) AS BIGINT) AS id FROM crawl_seeds
-  WHERE seed_list = 'movies' AND TRY_CAST(trim(seed_value) AS BIGINT) IS NOT NULL
+  SELECT DISTINCT CASE WHEN regexp_full_match(trim(seed_value), '[+-]?[0-9]+([.]0*)?') THEN TRY_CAST(regexp_extract(trim(seed_value), '^[+-]?[0-9]+') AS BIGINT) END AS id FROM crawl_seeds
+  WHERE seed_list = 'movies' AND CASE WHEN regexp_full_match(trim(seed_value), '[+-]?[0-9]+([.]0*)?') THEN TRY_CAST(regexp_extract(trim(seed_value), '^[+-]?[0-9]+') AS BIGINT) END IS NOT NULL
 ), ok AS (
   SELECT DISTINCT response_id, run_id, TRY_CAST(scope AS BIGINT) AS id, fetched_at, body FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM api_responses) AS api_responses
   WHERE endpoint = 'movie' AND transport_error IS NULL AND body IS NOT NULL AND json_valid(body)

@@ -91,3 +91,12 @@ def test_movies_and_rejects_match_brute_force(spark, data_root, folder):
         for r in build_movie_catalog(log, seeds).collect()
     }
     assert got == want
+
+
+def test_seed_values_that_denote_integers(spark):
+    from medialoom.plans.catalog import seed_id
+
+    values = [" 300431", "300306.0", "300306.5", "n/a", "", None, "+7", "1e3", "12."]
+    got = [r["id"] for r in spark.createDataFrame([(v,) for v in values], "seed_value string").select(
+        seed_id().alias("id")).collect()]
+    assert got == [300431, 300306, None, None, None, None, 7, None, 12]
