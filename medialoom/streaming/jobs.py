@@ -107,6 +107,11 @@ def start_response_health_stream(log_stream: DataFrame, out: str, checkpoint: st
     response_id keeps the first copy wherever it lands.  There is no
     watermark: an hour stays open for late rows.  Each batch appends the
     updated counts tagged with its batch id; the newest count per key wins.
+
+    Exact counting with late rows means the de-duplication state holds every
+    response id seen, spread over the shuffle partitions; at scale run it on
+    the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``)
+    so that state lives on local disk rather than in executor memory.
     """
     counts = (
         log_stream.select(
