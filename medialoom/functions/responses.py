@@ -1,4 +1,4 @@
-"""Column expressions that judge a landed API response.
+"""Column expressions that classify a landed API response.
 
 A body is a usable document only when it parses as a JSON *object*;
 ``json_object_keys`` returns NULL for invalid, truncated or non-object text,
