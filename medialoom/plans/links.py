@@ -294,6 +294,42 @@ def most_edited_pages(spark: SparkSession, root: str) -> DataFrame:
     return build_most_edited_pages(revisions(spark, root))
 
 
+def build_identity_reverts(revs: DataFrame) -> DataFrame:
+    """Revisions whose text restores an earlier version of the same page.
+
+    A revision is an identity revert when an earlier revision of its page
+    (by timestamp, then id) has exactly the same text and its parent
+    revision's text differs, so saving an unchanged page does not count.
+    ``reverted_to_revision_id`` is the first revision with that text.
+
+    Texts are compared by their SHA-256.  The first revision of each
+    (page, text) is a grouped minimum, and the parent's text is found by a
+    join on the parent id, so no window runs over a page's whole history and
+    a page with a very long history is spread over many tasks.
+    """
+    r = revs.filter(F.col("text").isNotNull()).select(
+        "wiki", "page_id", "revision_id", "revision_parent_id", "revision_timestamp", "user_username",
+        F.sha2("text", 256).alias("h"),
+    )
+    order = F.struct("revision_timestamp", "revision_id")
+    first = r.groupBy("wiki", "page_id", "h").agg(
+        F.min(order).alias("first"), F.min_by("revision_id", order).alias("reverted_to_revision_id")
+    )
+    parents = r.select("wiki", F.col("revision_id").alias("revision_parent_id"), F.col("h").alias("parent_h"))
+    return (
+        r.join(first, ["wiki", "page_id", "h"])
+        .filter(order > F.col("first"))
+        .join(parents, ["wiki", "revision_parent_id"])
+        .filter(F.col("parent_h") != F.col("h"))
+        .select("wiki", "page_id", "revision_id", "revision_timestamp", "user_username", "reverted_to_revision_id")
+    )
+
+
+def identity_reverts(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions that restore an earlier text of their page, with the revision restored."""
+    return build_identity_reverts(revisions(spark, root))
+
+
 def build_approx_distinct_editors(revs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct editors per wiki and month with HyperLogLog++ sketches, which
     merge across tasks in constant memory per group."""
