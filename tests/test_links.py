@@ -190,3 +190,54 @@ def test_components_match_union_find(spark, exact_max_nodes):
                     comp[x] = merged
         want += [(g, v, min(c), len(c)) for v, c in comp.items()]
     assert got == sorted(want, key=lambda t: tuple(str(x) for x in t))
+
+
+def test_identity_reverts_against_plain_python(spark):
+    from medialoom.plans.links import build_identity_reverts
+
+    t = dt.datetime
+    # Made-up page histories: a revert to the first text, a revert two steps back, an unchanged
+    # save (parent has the same text), a revert whose parent is missing, null text, and two
+    # edits in the same second.
+    data = [
+        ("w", 1, 10, None, t(2020, 1, 1, 0, 0, 0), "a", "A"),
+        ("w", 1, 11, 10, t(2020, 1, 2, 0, 0, 0), "b", "B"),
+        ("w", 1, 12, 11, t(2020, 1, 3, 0, 0, 0), "c", "A"),
+        ("w", 1, 13, 12, t(2020, 1, 4, 0, 0, 0), "c", "A"),
+        ("w", 1, 14, 13, t(2020, 1, 5, 0, 0, 0), "d", "C"),
+        ("w", 1, 15, 14, t(2020, 1, 6, 0, 0, 0), "e", "D"),
+        ("w", 1, 16, 15, t(2020, 1, 7, 0, 0, 0), "f", "C"),
+        ("w", 1, 17, 99, t(2020, 1, 8, 0, 0, 0), "g", "B"),
+        ("w", 1, 18, 16, t(2020, 1, 9, 0, 0, 0), "h", None),
+        ("w", 2, 20, None, t(2020, 1, 1, 0, 0, 0), "a", "X"),
+        ("w", 2, 22, 20, t(2020, 1, 1, 0, 0, 5), "b", "Y"),
+        ("w", 2, 21, 22, t(2020, 1, 1, 0, 0, 5), "c", "X"),
+        ("v", 1, 10, None, t(2020, 1, 1, 0, 0, 0), "z", "B"),
+    ]
+    schema = ("wiki string, page_id bigint, revision_id bigint, revision_parent_id bigint, "
+              "revision_timestamp timestamp, user_username string, text string")
+    got = rows(build_identity_reverts(spark.createDataFrame(data, schema)).select(
+        "wiki", "page_id", "revision_id", "reverted_to_revision_id"))
+
+    want = []
+    by_id = {(w, rid): txt for w, _, rid, _, _, _, txt in data}
+    for w, pid, rid, parent, ts, _, txt in data:
+        if txt is None or (w, parent) not in by_id or by_id[(w, parent)] in (None, txt):
+            continue
+        earlier = [(ts2, rid2) for w2, pid2, rid2, _, ts2, _, txt2 in data
+                   if (w2, pid2, txt2) == (w, pid, txt) and (ts2, rid2) < (ts, rid)]
+        if earlier:
+            want.append((w, pid, rid, min(earlier)[1]))
+    assert got == sorted(want, key=lambda r: tuple(str(x) for x in r))
+    assert {r[2] for r in got} == {12, 16, 21}
+    # The reference statement finds the same reverts on these rows.
+    import duckdb
+    import pandas as pd
+
+    from medialoom.plans import reference_sql
+
+    con = duckdb.connect()
+    con.register("wiki_revisions", pd.DataFrame(data, columns=[
+        "wiki", "page_id", "revision_id", "revision_parent_id", "revision_timestamp", "user_username", "text"]))
+    sql_rows = sorted((r[0], r[1], r[2], r[5]) for r in con.execute(reference_sql("identity_reverts")).fetchall())
+    assert sql_rows == sorted(want)
