@@ -5,9 +5,8 @@ nodes and edges carry those keys, so one job iterates every graph together
 and each iteration is a few joins and partially aggregated group-bys.  Per
 graph scalars (node count, the sum used to normalize ranks) form a table
 with one row per graph, bounded by the number of graphs, not by their size.
-Lineage is cut
-with reliable checkpoints so long iterations keep a short plan and survive
-lost executors.
+Lineage is cut with reliable checkpoints so long iterations keep a short
+plan and survive lost executors.
 """
 
 from __future__ import annotations
