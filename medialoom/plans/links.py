@@ -202,6 +202,34 @@ def link_graph_degrees(spark: SparkSession, root: str) -> DataFrame:
     return build_link_graph_degrees(revisions(spark, root))
 
 
+def build_link_reciprocity(revs: DataFrame) -> DataFrame:
+    """Per snapshot graph: links between distinct pages, how many of them are
+    answered by a link back, and that share (null for a graph without such
+    links).  A semi-join on the reversed pair finds the answered links; the
+    pair is the join key, so a much-linked page does not make a hot key."""
+    nodes, edges = snapshot_graph(revs)
+    e = edges.filter(F.col("src") != F.col("dst"))
+    back = e.select(*GRAPH, F.col("dst").alias("src"), F.col("src").alias("dst"))
+    answered = e.join(back, [*GRAPH, "src", "dst"], "left_semi").withColumn("answered", F.lit(1))
+    counts = e.groupBy(*GRAPH).agg(F.count(F.lit(1)).cast("bigint").alias("links")).join(
+        answered.groupBy(*GRAPH).agg(F.count(F.lit(1)).cast("bigint").alias("reciprocal_links")), GRAPH, "left"
+    )
+    graphs = nodes.select(*GRAPH).distinct()
+    out = graphs.join(counts, GRAPH, "left").select(
+        *GRAPH,
+        F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
+        F.coalesce("reciprocal_links", F.lit(0)).cast("bigint").alias("reciprocal_links"),
+    )
+    return out.withColumn(
+        "reciprocity", F.when(F.col("links") > 0, F.col("reciprocal_links") / F.col("links"))
+    )
+
+
+def link_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    """Share of links between distinct pages answered by a link back, per yearly snapshot."""
+    return build_link_reciprocity(revisions(spark, root))
+
+
 def build_link_pagerank(revs: DataFrame, tol: float = 1e-6) -> DataFrame:
     nodes, edges = snapshot_graph(revs)
     return pagerank(nodes, edges, GRAPH, tol=tol)
