@@ -148,3 +148,11 @@ def test_every_other_publish_job_writes_its_layout(spark, data_root, scratch):
     stats = spark.read.parquet(f"{out}/snapshots/snapshot_stats")
     written = spark.read.option("header", "true").option("escape", '"').csv(f"{out}/snapshots/snapshots")
     assert stats.agg(F.sum("links")).first()[0] == written.count()
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from medialoom.__main__ import main
+
+    root = os.path.join(data_root, "sf0.001")
+    assert main(["tsv", "--root", root, "--out", f"{scratch}/cli"]) == 0
+    assert os.path.exists(f"{scratch}/cli/title.ratings")
