@@ -276,8 +276,8 @@ def publish_link_history(spark: SparkSession, root: str, out: str) -> None:
 def store_link_snapshots(revs: DataFrame, out: str) -> None:
     """Gzip link files per dump file and snapshot date, then their statistics
     (links, active links and pages per file and date)."""
-    files = revs.select("revision_id", "source_file").dropDuplicates(["revision_id"])
-    snaps = links.build_yearly_link_snapshots(revs).join(files, "revision_id")
+    files = revs.select("wiki", "revision_id", "source_file").dropDuplicates(["wiki", "revision_id"])
+    snaps = links.build_yearly_link_snapshots(revs).join(files, ["wiki", "revision_id"])
     stats = snaps.groupBy("source_file", "snapshot_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("links"),
         F.count_if("is_active").cast("bigint").alias("active_links"),
