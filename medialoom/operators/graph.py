@@ -265,7 +265,10 @@ def _components_distributed(n: DataFrame, e_uv: DataFrame, keys: list[str], max_
     for _ in range(max_rounds):
         nxt = small_star(large_star(cur))
         nxt = _checkpoint(nxt.select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
+        # Both are distinct pair sets: any pair on one side only means a change.
+        cols = [*keys, "a", "b"]
+        diff = cur.withColumn("_c", F.lit(1)).join(nxt.withColumn("_n", F.lit(1)), cols, "full_outer")
+        changed = diff.filter(F.col("_c").isNull() | F.col("_n").isNull()).limit(1).count()
         cur = nxt
         if changed == 0:
             break
