@@ -44,15 +44,15 @@ SELECT id AS id_tvdb,
        CASE WHEN len(imdb) = 1 THEN imdb[1] END AS id_imdb,
        list_transform(json_extract(d, '$.genres[*]'), lambda g: json_extract_string(g, '$.name')) AS genres,
        replace(json_extract_string(d, '$.url'), 'https://api.example.org/movies/', 'https://www.example.org/movies/') AS url,
-       coalesce(json_array_length(d, '$.genres'), 0) AS num_genres,
-       coalesce(json_array_length(d, '$.translations'), 0) AS num_translation,
-       coalesce(json_array_length(d, '$.artworks'), 0) AS num_artworks,
+       CAST(coalesce(json_array_length(d, '$.genres'), 0) AS BIGINT) AS num_genres,
+       CAST(coalesce(json_array_length(d, '$.translations'), 0) AS BIGINT) AS num_translation,
+       CAST(coalesce(json_array_length(d, '$.artworks'), 0) AS BIGINT) AS num_artworks,
        len(list_filter(types, lambda t: t = 'Background')) AS num_background,
        len(list_filter(types, lambda t: t = 'Poster')) AS num_poster,
        len(list_filter(types, lambda t: t = 'Icon')) AS num_icon,
-       coalesce(json_array_length(d, '$.people.actors'), 0) AS num_actors,
-       coalesce(json_array_length(d, '$.people.directors'), 0) AS num_directors,
-       coalesce(json_array_length(d, '$.people.writers'), 0) AS num_writers,
-       coalesce(json_array_length(d, '$.people.producers'), 0) AS num_producers,
+       CAST(coalesce(json_array_length(d, '$.people.actors'), 0) AS BIGINT) AS num_actors,
+       CAST(coalesce(json_array_length(d, '$.people.directors'), 0) AS BIGINT) AS num_directors,
+       CAST(coalesce(json_array_length(d, '$.people.writers'), 0) AS BIGINT) AS num_writers,
+       CAST(coalesce(json_array_length(d, '$.people.producers'), 0) AS BIGINT) AS num_producers,
        scrapedate
 FROM p

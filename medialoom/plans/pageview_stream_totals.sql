@@ -4,7 +4,7 @@ WITH f AS (
          CAST(strptime(regexp_extract(source_file, '-(\d{8})-\d{6}', 1), '%Y%m%d') AS DATE) AS day
   FROM traffic_lines
 )
-SELECT day, x[1] AS project, sum(CAST(x[3] AS BIGINT)) AS views, count(*) AS lines
+SELECT day, x[1] AS project, CAST(sum(CAST(x[3] AS BIGINT)) AS BIGINT) AS views, count(*) AS lines
 FROM f
 WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]{1,18}') AND regexp_full_match(x[4], '[0-9]{1,18}')
 GROUP BY ALL
