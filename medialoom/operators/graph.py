@@ -97,11 +97,13 @@ def pagerank(
 
 
 def _route_by_size(nodes, edges, keys, node, src, dst, max_nodes, max_edges):
-    """Materialize distinct nodes (v) and edges (u, v) once, and split the
-    graph keys into those a single task may hold and the rest (None when
-    every graph is small)."""
-    n = _checkpoint(nodes.select(*keys, F.col(node).alias("v")).distinct())
-    e = _checkpoint(edges.select(*keys, F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
+    """Cache distinct nodes (v) and edges (u, v) once, and split the graph
+    keys into those a single task may hold and the rest (None when every
+    graph is small).  A cache is enough here: a lost block is recomputed
+    from its lineage, and the distributed iterations checkpoint their own
+    inputs."""
+    n = nodes.select(*keys, F.col(node).alias("v")).distinct().persist()
+    e = edges.select(*keys, F.col(src).alias("u"), F.col(dst).alias("v")).distinct().persist()
     sizes = graph_sizes(n, e, keys)
     fits = (F.col("N") <= max_nodes) & (F.col("E") <= max_edges)
     big = sizes.filter(~fits).select(*keys)
