@@ -41,6 +41,12 @@ TEXTS = [
     "no links at all\n= not a heading =\n",
     "== A ==\n== B ==\n[[b]]<!-- open comment [[c]]",
     "[[x]][[x]]\n======six======\n[[y#z|w]]",
+    # Piped links whose anchor runs over one or two heading lines, and near misses.
+    "intro [[a|x\n== H ==\ny]] after [[b]]\n",
+    "== A ==\n[[p|one\n=== B ===\ntwo\n== C ==\nthree]] [[q]]",
+    "[[x|open\n== H ==\n[[y]] ]]",
+    "[[a|b\n== H ==\nno close",
+    "[[k]] [[m#s|n\n== H ==\n]] [[r|\n== I ==\n]]",
 ]
 
 
