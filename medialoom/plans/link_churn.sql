@@ -20,27 +20,38 @@ WITH r AS (
       WHEN 3 THEN regexp_extract(line, '^[ \t]*={3}[ \t]*(.*?\S.*?)[ \t]*={3}[ \t]*$', 1)
       WHEN 2 THEN regexp_extract(line, '^[ \t]*={2}[ \t]*(.*?\S.*?)[ \t]*={2}[ \t]*$', 1)
     END AS name,
-         count(level) OVER (PARTITION BY revision_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section_number
+         count(level) OVER (PARTITION BY revision_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS section_number,
+         coalesce(sum(length(line) + 1) OVER (PARTITION BY revision_id ORDER BY k
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS line_start
   FROM h
-), sec AS (
-  SELECT revision_id, section_number,
-         max(CASE WHEN level IS NOT NULL THEN name END) AS section_name,
-         coalesce(max(level), 0) AS section_level,
-         string_agg(line, chr(10) ORDER BY k) AS body
-  FROM hn GROUP BY revision_id, section_number
+), heads AS (
+  SELECT revision_id, section_number, name AS section_name, level AS section_level, line_start AS at
+  FROM hn WHERE level IS NOT NULL
+), g AS (
+  SELECT revision_id, regexp_split_to_array(t, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]') AS gaps, regexp_extract_all(t, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 0) AS ms FROM r
 ), m AS (
-  SELECT s.revision_id, s.section_number, s.section_name, s.section_level, u.j, u.m
-  FROM sec s, unnest(regexp_extract_all(s.body, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 0)) WITH ORDINALITY AS u(m, j)
+  -- Links of the whole text with the character offset where each starts.
+  SELECT g.revision_id, u.j, u.m,
+         list_sum(list_transform(list_slice(g.gaps, 1, u.j), lambda x: length(x)))
+           + coalesce(list_sum(list_transform(list_slice(g.ms, 1, u.j - 1), lambda x: length(x))), 0) AS at
+  FROM g, unnest(g.ms) WITH ORDINALITY AS u(m, j)
+), ms AS (
+  SELECT m.*, coalesce((SELECT max(h.section_number) FROM heads h WHERE h.revision_id = m.revision_id AND h.at <= m.at), 0)
+           AS section_number
+  FROM m
+), placed AS (
+  SELECT ms.revision_id, ms.j, ms.m, ms.section_number, h.section_name, coalesce(h.section_level, 0) AS section_level
+  FROM ms LEFT JOIN heads h ON h.revision_id = ms.revision_id AND h.section_number = ms.section_number
 ), p AS (
   SELECT revision_id, section_number, section_name, section_level, j,
          regexp_extract(m, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 1) AS target, regexp_extract(m, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 2) AS hash_part,
          regexp_extract(m, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 3) AS section, regexp_extract(m, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 4) AS bar_part,
          regexp_extract(m, '\[\[([^\[\]|#{}<>\n]*)(#([^\[\]|\n]*))?(\|([^\[\]]*))?\]\]', 5) AS anchor
-  FROM m
+  FROM placed
 ), links AS (
   SELECT r.wiki, r.page_id, r.page_title, r.revision_id, r.revision_parent_id, r.revision_timestamp, r.user_type,
          r.user_username, r.user_id, r.revision_minor,
-         row_number() OVER (PARTITION BY p.revision_id ORDER BY p.section_number, p.j) - 1 AS pos,
+         row_number() OVER (PARTITION BY p.revision_id ORDER BY p.j) - 1 AS pos,
          CASE WHEN p.target = '' THEN r.page_title ELSE p.target END AS link,
          CASE WHEN p.hash_part <> '' THEN p.section END AS tosection,
          CASE WHEN p.bar_part <> '' THEN p.anchor ELSE p.target END AS anchor,

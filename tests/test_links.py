@@ -60,6 +60,24 @@ def test_links_match_brute_force(spark):
             want.append((i, pos, *l))
     assert [tuple(r) for r in got] == want
 
+    # The reference statement gives the same links on these texts.
+    import duckdb
+    import pandas as pd
+
+    from medialoom.plans import reference_sql
+
+    revs = pd.DataFrame([
+        {"wiki": "w", "page_id": i, "page_title": title, "revision_id": i, "revision_parent_id": None,
+         "revision_timestamp": pd.Timestamp("2020-01-01", tz="UTC"), "user_type": "registered",
+         "user_username": "u", "user_id": 1, "revision_minor": False, "source_file": "f", "text": t}
+        for i, title, t in data
+    ])
+    con = duckdb.connect()
+    con.register("wiki_revisions", revs)
+    cur = con.execute(f"SELECT revision_id, pos, link, tosection, anchor, section_name, section_level, section_number "
+                      f"FROM ({reference_sql('raw_link_history')}) ORDER BY revision_id, pos")
+    assert [tuple(r) for r in cur.fetchall()] == want
+
 
 def test_headings_match_brute_force(spark):
     data = [(i, t) for i, t in enumerate(TEXTS)]
