@@ -26,39 +26,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def graph_sizes(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, N, E): node and edge count of every graph, one row per graph."""
-    n = nodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("N"))
-    e = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("E"))
-    return n.join(e, list(keys), "left").select(*keys, "N", F.coalesce("E", F.lit(0)).alias("E"))
-
-
-def _pagerank_one(pdf, keys: list[str], damping: float):
-    """Exact PageRank of one bounded graph (rows: kind 0 node, 1 edge)."""
-    import numpy as np
-    import pandas as pd
-
-    nodes = pdf.loc[pdf["kind"] == 0, "a"].to_numpy(dtype="int64")
-    nodes = np.unique(nodes)
-    e = pdf.loc[pdf["kind"] == 1, ["a", "b"]].to_numpy(dtype="int64")
-    n = len(nodes)
-    src = np.searchsorted(nodes, e[:, 0]) if len(e) else np.zeros(0, dtype="int64")
-    dst = np.searchsorted(nodes, e[:, 1]) if len(e) else np.zeros(0, dtype="int64")
-    out = np.bincount(src, minlength=n).astype("float64")
-    dangling = out == 0
-    w = np.where(out[src] > 0, 1.0 / np.maximum(out[src], 1.0), 0.0)
-    r = np.full(n, 1.0 / n)
-    for _ in range(10000):
-        contrib = np.bincount(dst, weights=r[src] * w, minlength=n)
-        nxt = (1.0 - damping) / n + damping * (contrib + r[dangling].sum() / n)
-        done = np.max(np.abs(nxt - r) / nxt) < 1e-12
-        r = nxt
-        if done:
-            break
-    res = pd.DataFrame({"v": nodes, "r": r})
-    for k in keys:
-        res[k] = pdf[k].iloc[0]
-    return res[[*keys, "v", "r"]]
+def _distinct_graph(nodes, edges, keys, node, src, dst) -> tuple[DataFrame, DataFrame]:
+    """Distinct nodes (v) and edges (u, v), stored once for all iterations."""
+    return (
+        _checkpoint(nodes.select(*keys, F.col(node).alias("v")).distinct()),
+        _checkpoint(edges.select(*keys, F.col(src).alias("u"), F.col(dst).alias("v")).distinct()),
+    )
 
 
 def pagerank(
@@ -71,56 +44,23 @@ def pagerank(
     damping: float = DAMPING,
     tol: float = 1e-7,
     max_iter: int = 1000,
-    check_every: int = 10,
-    exact_max_nodes: int = 50_000,
-    exact_max_edges: int = 500_000,
+    check_every: int = 12,
 ) -> DataFrame:
     """PageRank of every node of every graph; ranks sum to 1 per graph.
 
     rank(v) = (1-d)/N + d * (sum of rank(u)/out(u) over in-neighbours u
-    + dangling mass / N).  Graphs whose node and edge counts are within the
-    ``exact_max_*`` bounds (checked first, so a task holds at most that much)
-    are solved to double precision, one graph per task.  Larger graphs are
-    iterated as distributed joins until the error bound of every graph is
-    below ``tol`` relative to its smallest possible rank.
+    + dangling mass / N).  All graphs are iterated together as distributed
+    joins until the error bound of every graph is below ``tol`` relative to
+    its smallest possible rank; RuntimeError if ``max_iter`` steps do not get
+    there.
     """
     keys = list(keys)
-    n, e, small_keys, big_keys = _route_by_size(nodes, edges, keys, node, src, dst, exact_max_nodes, exact_max_edges)
-    exact = _per_small_graph(n, e, small_keys, keys, lambda pdf: _pagerank_one(pdf, keys, damping), "v bigint, r double")
-    if big_keys is not None:
-        iterated = _pagerank_distributed(
-            n.join(big_keys, keys, "left_semi"), e.join(big_keys, keys, "left_semi"), keys, damping, tol, max_iter,
-            check_every,
-        )
-        exact = exact.unionByName(iterated)
-    return exact.select(*keys, F.col("v").alias(node), F.col("r").alias("rank"))
-
+    n, e = _distinct_graph(nodes, edges, keys, node, src, dst)
+    ranks = _power_iteration(n, e, keys, damping, tol, max_iter, check_every)
+    return ranks.select(*keys, F.col("v").alias(node), F.col("r").alias("rank"))
 
-def _route_by_size(nodes, edges, keys, node, src, dst, max_nodes, max_edges):
-    """Cache distinct nodes (v) and edges (u, v) once, and split the graph
-    keys into those a single task may hold and the rest (None when every
-    graph is small).  A cache is enough here: a lost block is recomputed
-    from its lineage, and the distributed iterations checkpoint their own
-    inputs."""
-    n = nodes.select(*keys, F.col(node).alias("v")).distinct().persist()
-    e = edges.select(*keys, F.col(src).alias("u"), F.col(dst).alias("v")).distinct().persist()
-    sizes = graph_sizes(n, e, keys)
-    fits = (F.col("N") <= max_nodes) & (F.col("E") <= max_edges)
-    big = sizes.filter(~fits).select(*keys)
-    return n, e, sizes.filter(fits).select(*keys), (big if not big.isEmpty() else None)
 
-
-def _per_small_graph(n, e, small_keys, keys, fn, out_schema: str) -> DataFrame:
-    """Run ``fn`` on each small graph as one pandas frame of node rows
-    (kind 0, a = node) and edge rows (kind 1, a = u, b = v)."""
-    rows = n.select(*keys, F.lit(0).alias("kind"), F.col("v").alias("a"), F.lit(None).cast("bigint").alias("b")).unionByName(
-        e.select(*keys, F.lit(1).alias("kind"), F.col("u").alias("a"), F.col("v").alias("b"))
-    ).join(small_keys, keys, "left_semi")
-    schema_keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in n.schema.fields if f.name in keys)
-    return rows.groupBy(*keys).applyInPandas(fn, schema=f"{schema_keys}, {out_schema}")
-
-
-def _pagerank_distributed(
+def _power_iteration(
     n: DataFrame, e: DataFrame, keys: list[str], damping: float, tol: float, max_iter: int, check_every: int
 ) -> DataFrame:
     """Power iteration as joins.
@@ -174,6 +114,8 @@ def _pagerank_distributed(
                 break
         else:
             x = step(x)
+    else:
+        raise RuntimeError(f"PageRank did not reach {tol} within {max_iter} steps")
     total = x.groupBy(*keys).agg(F.sum("x").alias("s"))
     # One row per graph: bounded by the number of graphs, not their size.
     return x.join(F.broadcast(total), keys).select(*keys, "v", (F.col("x") / F.col("s")).alias("r"))
@@ -186,69 +128,34 @@ def connected_components(
     node: str = "page_id",
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 200,
-    exact_max_nodes: int = 50_000,
-    exact_max_edges: int = 500_000,
 ) -> DataFrame:
     """Weakly connected components labelled by their smallest node id.
+    Returns (keys, node, component, component_size)."""
+    keys = list(keys)
+    n, e = _distinct_graph(nodes, edges, keys, node, src, dst)
+    labels = component_labels(e, keys)
+    found = n.join(labels.withColumnRenamed("a", "v"), [*keys, "v"], "left").select(
+        *keys, "v", F.coalesce("component", "v").alias("component")
+    )
+    sizes = found.groupBy(*keys, "component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return found.join(sizes, [*keys, "component"]).select(*keys, F.col("v").alias(node), "component", "component_size")
+
+
+def component_labels(edges: DataFrame, keys: Sequence[str] = (), max_rounds: int = 100) -> DataFrame:
+    """(keys, a, component): the smallest node id of the component of every
+    node that is not itself that smallest one, from edges (u, v).
 
     Alternates the large-star and small-star operations of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), which
     converges in O(log^2 n) rounds; each operation is a min aggregate per
     node joined back to that node's edges, so no neighbour list is ever
-    collected.  Graphs within the ``exact_max_*`` bounds are instead solved
-    by union-find, one graph per task.  Returns (keys, node, component,
-    component_size).
+    collected.  RuntimeError if ``max_rounds`` rounds do not converge.
     """
     keys = list(keys)
-    n, e0, small_keys, big_keys = _route_by_size(nodes, edges, keys, node, src, dst, exact_max_nodes, exact_max_edges)
-    exact = _per_small_graph(n, e0, small_keys, keys, lambda pdf: _components_one(pdf, keys), "v bigint, component bigint")
-    if big_keys is not None:
-        exact = exact.unionByName(
-            _components_distributed(n.join(big_keys, keys, "left_semi"), e0.join(big_keys, keys, "left_semi"), keys, max_rounds)
-        )
-    sizes = exact.groupBy(*keys, "component").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return exact.join(sizes, [*keys, "component"]).select(
-        *keys, F.col("v").alias(node), "component", "component_size"
-    )
-
-
-def _components_one(pdf, keys: list[str]):
-    """Smallest node id of each node's component in one bounded graph
-    (union-find with path halving over the edge list)."""
-    import numpy as np
-    import pandas as pd
-
-    nodes = np.unique(pdf.loc[pdf["kind"] == 0, "a"].to_numpy(dtype="int64"))
-    e = pdf.loc[pdf["kind"] == 1, ["a", "b"]].to_numpy(dtype="int64")
-    parent = np.arange(len(nodes))
 
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in np.searchsorted(nodes, e) if len(e) else []:
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            # The smaller index is the smaller id, so roots stay minimal.
-            parent[max(ra, rb)] = min(ra, rb)
-    roots = np.array([find(i) for i in range(len(nodes))], dtype="int64")
-    res = pd.DataFrame({"v": nodes, "component": nodes[roots] if len(nodes) else nodes})
-    for k in keys:
-        res[k] = pdf[k].iloc[0]
-    return res[[*keys, "v", "component"]]
-
-
-def _components_distributed(n: DataFrame, e_uv: DataFrame, keys: list[str], max_rounds: int) -> DataFrame:
-    """Large-star / small-star rounds over (a, b) pairs with a > b."""
-    e = (
-        e_uv.select(*keys, F.col("u").alias("a"), F.col("v").alias("b"))
-        .filter(F.col("a") != F.col("b"))
-        .select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
+    def ordered(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.filter(F.col("a") != F.col("b"))
+        return pairs.select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     def large_star(pairs: DataFrame) -> DataFrame:
         sym = pairs.unionByName(pairs.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
@@ -260,22 +167,19 @@ def _components_distributed(n: DataFrame, e_uv: DataFrame, keys: list[str], max_
         # pairs are (a, b) with a > b: b is a smaller neighbour of a.
         m = pairs.groupBy(*keys, "a").agg(F.min("b").alias("m"))
         moved = pairs.join(m, [*keys, "a"]).select(*keys, F.col("b").alias("a"), F.col("m").alias("b"))
-        hub = m.select(*keys, "a", F.col("m").alias("b"))
-        return moved.unionByName(hub).filter(F.col("a") != F.col("b")).distinct()
+        return ordered(moved.unionByName(m.select(*keys, "a", F.col("m").alias("b"))))
+
+    def content(pairs: DataFrame):
+        # Pairs are distinct, so equal counts and equal mixed hashes mean equal sets.
+        return pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "a", "b"))).first()
 
-    cur = _checkpoint(e)
+    pairs = _checkpoint(ordered(edges.select(*keys, F.col("u").alias("a"), F.col("v").alias("b"))))
+    before = content(pairs)
     for _ in range(max_rounds):
-        nxt = small_star(large_star(cur))
-        nxt = _checkpoint(nxt.select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        # Both are distinct pair sets: any pair on one side only means a change.
-        cols = [*keys, "a", "b"]
-        diff = cur.withColumn("_c", F.lit(1)).join(nxt.withColumn("_n", F.lit(1)), cols, "full_outer")
-        changed = diff.filter(F.col("_c").isNull() | F.col("_n").isNull()).limit(1).count()
-        cur = nxt
-        if changed == 0:
-            break
-    # Converged: every edge joins a node to its component's smallest id.
-    label = cur.groupBy(*keys, "a").agg(F.min("b").alias("component"))
-    return n.select(*keys, F.col("v").alias("a")).join(label, [*keys, "a"], "left").select(
-        *keys, F.col("a").alias("v"), F.coalesce("component", "a").alias("component")
-    )
+        pairs = _checkpoint(small_star(large_star(pairs)))
+        after = content(pairs)
+        if after == before:
+            # Every pair now joins a node to its component's smallest id.
+            return pairs.withColumnRenamed("b", "component")
+        before = after
+    raise RuntimeError(f"components did not converge within {max_rounds} rounds")

@@ -188,10 +188,9 @@ def brute_pagerank(ids, edges, d=0.85):
     return dict(zip(ids, r))
 
 
-@pytest.mark.parametrize("exact_max_nodes", [10**6, 0])
-def test_pagerank_matches_linear_solve(spark, exact_max_nodes):
+def test_pagerank_matches_linear_solve(spark):
     nodes, edges, nl, el = _graphs(spark)
-    got = pagerank(nodes, edges, ["g"], exact_max_nodes=exact_max_nodes).collect()
+    got = pagerank(nodes, edges, ["g"]).collect()
     for g in {x[0] for x in nl}:
         want = brute_pagerank([v for h, v in nl if h == g], [(u, v) for h, u, v in el if h == g])
         mine = {r["page_id"]: r["rank"] for r in got if r["g"] == g}
@@ -200,10 +199,9 @@ def test_pagerank_matches_linear_solve(spark, exact_max_nodes):
             assert abs(mine[v] - r) <= 1e-6 * r
 
 
-@pytest.mark.parametrize("exact_max_nodes", [10**6, 0])
-def test_components_match_union_find(spark, exact_max_nodes):
+def test_components_match_union_find(spark):
     nodes, edges, nl, el = _graphs(spark, seed=5)
-    got = rows(connected_components(nodes, edges, ["g"], exact_max_nodes=exact_max_nodes))
+    got = rows(connected_components(nodes, edges, ["g"]))
     want = []
     for g in {x[0] for x in nl}:
         comp = {v: {v} for h, v in nl if h == g}
