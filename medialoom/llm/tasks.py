@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from ..session import ensure_checkpoint_dir
 
 
-def map_rows(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_rows(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """One output row for each row: `function` takes its values and returns a tuple.
 
     `schema` gives the output columns. Rows come in Arrow batches and are handled one by one,
@@ -21,9 +21,9 @@ def map_rows(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     return flat_map_rows(rows, lambda *values: (function(*values),), schema)
 
 
-def flat_map_rows(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def flat_map_rows(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """As `map_rows`, with any number of output rows for each row."""
-    out: StructType = _parse_datatype_string(schema)
+    out = _parse_datatype_string(schema) if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(out)

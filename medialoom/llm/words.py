@@ -7,6 +7,8 @@ import numpy as np
 #: Lower-cases A-Z and turns the blanks 0x09-0x0D into spaces, byte by byte. Bytes of other
 #: characters stay, so UTF-8 text keeps its characters.
 FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: As FOLD, and every ASCII character but letters and digits becomes a space.
+FOLD_PUNCTUATION = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in FOLD)
 SHINGLE_WORDS = 5
 #: Bytes hashed at a time, so that a very long text needs little memory.
 PIECE = 1 << 20
@@ -41,12 +43,14 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
+def _piece_hashes(data: np.ndarray, stem: int | None = None) -> np.ndarray:
     """Hash of each word: its bytes as a polynomial, from differences of running sums."""
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.not_equal(data, 32, out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(data * _powers(_BASE, len(data)), out=sums[1:])
     hashes = sums[ends]
@@ -55,14 +59,17 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
     return mix(hashes)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hash of each word of the text, in order; words are separated by blanks."""
-    folded = (text or "").encode("utf-8", "surrogatepass").translate(FOLD)
+def word_hashes(text: str | None, fold: bytes = FOLD, stem: int | None = None) -> np.ndarray:
+    """64-bit hash of each word of the text, in order; words are what spaces separate after `fold`.
+
+    With `stem`, only the first so many bytes of a word count.
+    """
+    folded = (text or "").encode("utf-8", "surrogatepass").translate(fold)
     found, at = [], 0
     while at < len(folded):
         end = folded.find(b" ", at + PIECE)
         end = len(folded) if end < 0 else end
-        found.append(_piece_hashes(np.frombuffer(folded, np.uint8, end - at, at)))
+        found.append(_piece_hashes(np.frombuffer(folded, np.uint8, end - at, at), stem))
         at = end
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
