@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ..lake import read_table
 from ..operators.graph import component_labels
-from .tasks import flat_map_rows, map_rows, stored
+from .tasks import flat_map_rows, map_rows, probable, stored
 from .words import SHINGLE_WORDS, mix, shingle_set
 
 PERCENT = 75
@@ -38,8 +38,6 @@ BLOCK_SHINGLES = 2_000_000
 COUNTED = 3
 #: Bound on the number of shingles that count as common.
 COMMON = 100_000
-#: Size of the table that tells which texts to read again: 64 bits a row.
-FILTER_ROWS = 1 << 18
 
 
 def _profile(text: str | None, size: int) -> tuple[int, int, int]:
@@ -78,11 +76,6 @@ def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
     return np.sort(often.to_numpy(np.int64).astype(np.uint64))
 
 
-#: Row and bit of a document in the filter table.
-ROW = f"pmod(xxhash64(doc), {FILTER_ROWS})"
-BIT = "shiftleft(1L, cast(pmod(shiftright(xxhash64(doc), 32), 64) as int))"
-
-
 def overlaps_within(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links among sets: for each, a set of the same component, and its number of linked copies.
 
@@ -186,9 +179,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
         classes.join(alone, "low", "left").filter(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n"))
         .select(F.col("u").alias("doc"), "n", "copies")
     )
-    marks = open_sets.groupBy(F.expr(ROW).alias("row")).agg(F.bit_or(F.expr(BIT)).alias("bits"))  # at most FILTER_ROWS rows
-    again = texts.withColumn("row", F.expr(ROW)).join(F.broadcast(marks), "row").filter(f"bits & {BIT} != 0")
-    again = stored(again.select("doc", "text").join(open_sets, "doc").dropDuplicates(["doc", "text"]))
+    again = stored(probable(texts, open_sets, "doc").join(open_sets, "doc").dropDuplicates(["doc", "text"]))
 
     common = spark.sparkContext.broadcast(_common_shingles(again.select("text"), size))
     first = flat_map_rows(

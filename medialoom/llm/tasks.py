@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -42,3 +43,32 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(rows.sparkSession)
     return rows.checkpoint(eager=True)
+
+
+#: Rows of the table that `probable` broadcasts, each with 64 bits.
+MARK_ROWS = 1 << 18
+
+
+def _marked(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows with `_known`: whether their value of `column` may be among that of `keys`."""
+    row = f"pmod(xxhash64({column}), {MARK_ROWS})"
+    bit = f"shiftleft(1L, cast(pmod(shiftright(xxhash64({column}), 32), 64) as int))"
+    marks = keys.groupBy(F.expr(row).alias("_row")).agg(F.bit_or(F.expr(bit)).alias("_bits"))
+    known = F.expr(f"coalesce(_bits & {bit} != 0, false)")
+    return rows.withColumn("_row", F.expr(row)).join(F.broadcast(marks), "_row", "left").withColumn("_known", known).drop("_row", "_bits")
+
+
+def probable(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of `column` is among that of `keys`, and by chance a few others.
+
+    The keys are broadcast as a table of marks of fixed size, however many they are; an exact join
+    may follow on what is left.
+    """
+    return _marked(rows, keys, column).filter("_known").drop("_known")
+
+
+def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of `column` is not among that of `keys`; only rows that may be are shuffled."""
+    marked = _marked(rows, keys, column)
+    clear = marked.filter("not _known").drop("_known")
+    return clear.unionByName(marked.filter("_known").drop("_known").join(keys.select(column), column, "left_anti").select(rows.columns))

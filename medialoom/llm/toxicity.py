@@ -9,13 +9,15 @@ texts scores them all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..lake import read_table
-from .tasks import map_rows
+from .tasks import flat_map_rows, map_rows
 from .words import FOLD_PUNCTUATION, mix, sorted_distinct, word_hashes
 
 BUCKETS = 1 << 22
@@ -75,6 +77,21 @@ def train_weights(documents: DataFrame, labels: DataFrame, labelled: int = LABEL
     return means["bucket"].to_numpy(np.int64), means["weight"].to_numpy(np.float32)
 
 
+def _scorer(documents: DataFrame, labels: DataFrame, labelled: int) -> Callable[[str | None], float]:
+    """A function for tasks that scores a text by weights trained now."""
+    model = documents.sparkSession.sparkContext.broadcast(train_weights(documents, labels, labelled))
+    table: list[np.ndarray] = []
+
+    def score(text: str | None) -> float:
+        if not table:
+            buckets, weights = model.value
+            table.append(np.zeros(BUCKETS, np.float32))
+            table[0][buckets] = weights
+        return float(1 / (1 + np.exp(-np.clip(table[0][features(text)].sum(dtype=float), -30, 30))))
+
+    return score
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> DataFrame:
     """One row for each row of `documents` (doc_id, text): doc_id, score from 0 to 1.
 
@@ -82,17 +99,18 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, labelled: int = LAB
     used. Only the text decides a score. A text without words (null, empty) gets the score of the
     bias alone, and so does every text when nothing is labelled. Other columns are ignored.
     """
-    buckets, weights = train_weights(documents, labels, labelled)
-    model = documents.sparkSession.sparkContext.broadcast((buckets, weights))
-    table: list[np.ndarray] = []
+    score = _scorer(documents, labels, labelled)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return map_rows(texts, lambda doc, text: (doc, score(text)), "doc_id long, score double")
 
-    def score(doc: int | None, text: str | None) -> tuple[int | None, float]:
-        if not table:
-            table.append(np.zeros(BUCKETS, np.float32))
-            table[0][model.value[0]] = model.value[1]
-        return doc, float(1 / (1 + np.exp(-float(table[0][features(text)].sum()))))
 
-    return map_rows(documents.select(F.col("doc_id").cast("long"), "text"), score, "doc_id long, score double")
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, labelled: int = LABELLED) -> DataFrame:
+    """The documents, with all their columns, that `toxicity_scores` scores below the threshold.
+
+    Documents without words stay.
+    """
+    score, place = _scorer(documents, labels, labelled), documents.columns.index("text")
+    return flat_map_rows(documents, lambda *row: (row,) if not row[place] or score(row[place]) < threshold else (), documents.schema)
 
 
 def learnable(labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
