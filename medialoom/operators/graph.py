@@ -161,7 +161,7 @@ def component_labels(edges: DataFrame, keys: Sequence[str] = (), max_rounds: int
         sym = pairs.unionByName(pairs.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
         m = sym.groupBy(*keys, "a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         out = sym.filter(F.col("b") > F.col("a")).join(m, [*keys, "a"]).select(*keys, F.col("b").alias("a"), F.col("m").alias("b"))
-        return out.filter(F.col("a") != F.col("b")).distinct()
+        return out.filter(F.col("a") != F.col("b"))
 
     def small_star(pairs: DataFrame) -> DataFrame:
         # pairs are (a, b) with a > b: b is a smaller neighbour of a.
@@ -169,17 +169,17 @@ def component_labels(edges: DataFrame, keys: Sequence[str] = (), max_rounds: int
         moved = pairs.join(m, [*keys, "a"]).select(*keys, F.col("b").alias("a"), F.col("m").alias("b"))
         return ordered(moved.unionByName(m.select(*keys, "a", F.col("m").alias("b"))))
 
-    def content(pairs: DataFrame):
-        # Pairs are distinct, so equal counts and equal mixed hashes mean equal sets.
-        return pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "a", "b"))).first()
+    def settled(pairs: DataFrame) -> bool:
+        # Every node above its component's smallest one has a single pair, and none points to it.
+        ends = pairs.select(*keys, F.col("a").alias("v"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+            pairs.select(*keys, F.col("b").alias("v"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+        )
+        loose = ends.groupBy(*keys, "v").agg(F.sum("down").alias("down"), F.max("up").alias("up")).filter("down > 1 or down + up > 1")
+        return loose.isEmpty()
 
     pairs = _checkpoint(ordered(edges.select(*keys, F.col("u").alias("a"), F.col("v").alias("b"))))
-    before = content(pairs)
     for _ in range(max_rounds):
-        pairs = _checkpoint(small_star(large_star(pairs)))
-        after = content(pairs)
-        if after == before:
-            # Every pair now joins a node to its component's smallest id.
+        if settled(pairs):
             return pairs.withColumnRenamed("b", "component")
-        before = after
+        pairs = _checkpoint(small_star(large_star(pairs)))
     raise RuntimeError(f"components did not converge within {max_rounds} rounds")
