@@ -63,7 +63,7 @@ def _first_shingles(doc: int, text: str, size: int, percent: int, common: np.nda
     """The shingles among which two linked sets share one, common shingles coming last."""
     found = shingle_set(text, size)
     first = len(found) - -(-percent * len(found) // 100) + 1
-    last = np.isin(found, common)
+    last = np.searchsorted(common, found, "right") > np.searchsorted(common, found)
     return ((shingle, doc) for shingle in np.concatenate((found[~last], found[last]))[:first].astype(np.int64).tolist())
 
 
@@ -146,7 +146,9 @@ def _join_block(size: int, percent: int):
         sets = [shingle_set(text.as_py(), size) for text in table.column("text")]
         side = None if first == second else table.column("own").to_numpy()
         peer, links = overlaps_within(sets, table.column("copies").to_numpy(), side, percent)
-        return pa.table({"u": docs, "v": docs[peer], "links": links})
+        smallest = np.full(len(docs), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, peer, docs)
+        return pa.table({"u": docs, "v": smallest[peer], "links": links})
 
     return run
 
