@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
@@ -50,18 +52,22 @@ def number_within(
     by (groups, order), numbered by ``monotonically_increasing_id`` inside each
     partition, and shifted by the counts of the same group in earlier
     partitions.  Only the (group, partition) count table is aggregated, and it
-    is bounded by groups + partitions.
+    is bounded by groups + partitions.  Range boundaries are sampled anew
+    whenever a plan runs, so the rows are stored with their partition and
+    place before both are used.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_pid", F.spark_partition_id()
-    )
+    ).checkpoint()
     counts = tagged.groupBy(*groups, "_pid").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
     w = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = tagged.join(counts.drop("_n"), [*groups, "_pid"], "inner")
+    same = [tagged["_pid"] == counts["_pid"], *(tagged[g].eqNullSafe(counts[g]) for g in groups)]
+    joined = tagged.join(counts, same).select(tagged["*"], "_first", "_before")
     return joined.withColumn(name, (F.col("_mid") - F.col("_first") + 1 + F.col("_before")).cast("bigint")).drop(
         "_mid", "_pid", "_first", "_before"
     )

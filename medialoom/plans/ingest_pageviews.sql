@@ -10,5 +10,5 @@ WITH complete AS (
 SELECT source_file, strftime(hour, '%Y-%m') AS month, hour, x[1] AS project, x[2] AS title,
        CAST(x[3] AS BIGINT) AS views, CAST(x[4] AS BIGINT) AS bytes, count(*) AS n
 FROM f
-WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]{1,18}') AND regexp_full_match(x[4], '[0-9]{1,18}')
+WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]+') AND TRY_CAST(x[3] AS BIGINT) IS NOT NULL AND regexp_full_match(x[4], '[0-9]+') AND TRY_CAST(x[4] AS BIGINT) IS NOT NULL
 GROUP BY ALL

@@ -10,6 +10,8 @@ depends only on the artwork id.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,9 @@ def build_tag_topic_clusters(pairs: DataFrame, max_rounds: int = 20) -> DataFram
     Every tag starts as its own topic.  Each round an artwork takes the topic
     most frequent among its tags, then a tag takes the topic most frequent
     among its artworks (ties to the smallest topic name), so tags that
-    often occur together end in one topic.  Rounds stop when no tag changes.
+    often occur together end in one topic.  Topics may swap back and forth for
+    ever, so from ``max_rounds`` on a tag only moves to a smaller topic name,
+    which must end.
     Returns (tag, topic, topic_tags, artworks).
     """
     ensure_checkpoint_dir(pairs.sparkSession)
@@ -97,9 +101,12 @@ def build_tag_topic_clusters(pairs: DataFrame, max_rounds: int = 20) -> DataFram
         c = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
         return c.groupBy(key).agg(F.min_by(value, F.struct((-F.col("c")).alias("nc"), F.col(value))).alias(value))
 
-    for _ in range(max_rounds):
+    for done in itertools.count():
         art = most_common(edges.join(labels, "tag"), "deviationid", "topic")
-        new = most_common(edges.join(art, "deviationid"), "tag", "topic").checkpoint()
+        new = most_common(edges.join(art, "deviationid"), "tag", "topic")
+        if done >= max_rounds:
+            new = new.join(labels.withColumnRenamed("topic", "old"), "tag").select("tag", F.least("topic", "old").alias("topic"))
+        new = new.checkpoint()
         changed = new.join(labels.withColumnRenamed("topic", "old"), "tag").filter(F.col("topic") != F.col("old"))
         labels = new
         if changed.limit(1).count() == 0:

@@ -6,5 +6,5 @@ WITH f AS (
 )
 SELECT day, x[1] AS project, CAST(sum(CAST(x[3] AS BIGINT)) AS BIGINT) AS views, count(*) AS lines
 FROM f
-WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]{1,18}') AND regexp_full_match(x[4], '[0-9]{1,18}')
+WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]+') AND TRY_CAST(x[3] AS BIGINT) IS NOT NULL AND regexp_full_match(x[4], '[0-9]+') AND TRY_CAST(x[4] AS BIGINT) IS NOT NULL
 GROUP BY ALL

@@ -7,7 +7,7 @@ WITH complete AS (
          strptime(regexp_extract(t.source_file, '-(\d{8}-\d{6})', 1), '%Y%m%d-%H%M%S') AS hour
   FROM traffic_lines t WHERE t.source_file IN (SELECT dest FROM complete)
 ), tagged AS (
-  SELECT hour, x, len(x) = 4 AND regexp_full_match(x[3], '[0-9]{1,18}') AND regexp_full_match(x[4], '[0-9]{1,18}') AS ok
+  SELECT hour, x, len(x) = 4 AND regexp_full_match(x[3], '[0-9]+') AND TRY_CAST(x[3] AS BIGINT) IS NOT NULL AND regexp_full_match(x[4], '[0-9]+') AND TRY_CAST(x[4] AS BIGINT) IS NOT NULL AS ok
   FROM f
 ), rej AS (SELECT hour, count(*) AS rejected FROM tagged WHERE NOT ok GROUP BY hour)
 SELECT a.hour, a.x[1] AS project, CAST(sum(CAST(a.x[3] AS BIGINT)) AS BIGINT) AS views,

@@ -79,10 +79,13 @@ def store_daily(log: DataFrame, out: str, start=None, end=None) -> list:
 
     ``start`` and ``end`` (dates, inclusive) limit the run to those featured
     days; a rerun replaces exactly the days it covers and leaves the others.
+    Counter samples are stored by run day, and a run may cover several featured
+    days, so every run day it touches is rebuilt from the whole log.
     A covered day without artworks gets an empty typed partition.  Returns
     those empty days.
     """
     scope_day = F.col("scope").try_cast("date")
+    whole = log
     if start is not None or end is not None:
         keep = F.lit(True)
         if start is not None:
@@ -103,11 +106,13 @@ def store_daily(log: DataFrame, out: str, start=None, end=None) -> list:
     empty = _empty_day_partitions(arts, spine, "featured_day", f"{out}/artworks")
 
     write_id_list(artworks.build_daily_id_lists(log), f"{out}/ids")
-    samples = artworks.build_daily_stats_samples(log).select(
+    touched = log.filter(F.col("endpoint").isin("daily", "metadata") & scope_day.isNotNull()).select("run_id").distinct()
+    samples = artworks.build_daily_stats_samples(whole).select(
         "*", F.to_date("stats_time").alias("run_day"), F.lit("daily").alias("source_list")
-    )
+    ).join(_run_days(whole).join(touched, "run_id").select("run_day").distinct(), "run_day", "left_semi")
     write_partitioned(samples, f"{out}/stats", ("run_day", "source_list"))
-    write_raw_json(_archive(log, ["daily"]), f"{out}/raw", ("endpoint", "archive_day"))
+    write_raw_json(_archive(whole, ["daily"]).join(_archive(log, ["daily"]).select("archive_day").distinct(), "archive_day", "left_semi"),
+                   f"{out}/raw", ("endpoint", "archive_day"))
     return empty
 
 
@@ -162,7 +167,7 @@ def store_refresh_stats(tracked: DataFrame, log: DataFrame, out: str) -> list:
     dates = [r["run_date"] for r in df.select("run_date").distinct().orderBy("run_date").collect()]
     for d in dates:
         one = df.filter(F.col("run_date") == F.lit(d)).drop("run_date")
-        one.hint("rebalance", "source_list").write.mode("overwrite").partitionBy("source_list").parquet(
+        one.hint("rebalance", "source_list").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_list").parquet(
             f"{out.rstrip('/')}/refresh/run_date={d:%Y-%m-%d}"
         )
     return dates
@@ -203,7 +208,10 @@ def store_series(log: DataFrame, seeds: DataFrame, out: str, max_rows: int = 100
     catalog.build_series_catalog_chunks(series).write.mode("overwrite").parquet(f"{out}/series_chunks")
     catalog.build_series_rejects(log, seeds).write.mode("overwrite").parquet(f"{out}/series_rejects")
     docs = catalog.build_episode_documents(log).join(_run_days(log), "run_id")
-    docs.select("run_day", F.to_json(F.struct("run_id", "id", "n_episodes", "episodes")).alias("body")).hint(
+    # The episodes are JSON text already, so they go into the document as they are.
+    head = F.regexp_replace(F.to_json(F.struct("run_id", "id", "n_episodes")), r"\}$", "")
+    body = F.concat(head, F.lit(',"episodes":['), F.array_join("episodes", ","), F.lit("]}"))
+    docs.select("run_day", body.alias("body")).hint(
         "rebalance", "run_day"
     ).write.mode("overwrite").partitionBy("run_day").option("compression", "gzip").text(f"{out}/episodes")
     write_raw_json(_archive(log, ["series", "episodes"]), f"{out}/raw", ("endpoint", "run_day"))

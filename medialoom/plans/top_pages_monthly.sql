@@ -8,7 +8,7 @@ WITH complete AS (
   FROM traffic_lines t WHERE t.source_file IN (SELECT dest FROM complete)
 ), ok AS (
   SELECT strftime(hour, '%Y-%m') AS month, x[1] AS project, x[2] AS title, CAST(x[3] AS BIGINT) AS views
-  FROM f WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]{1,18}') AND regexp_full_match(x[4], '[0-9]{1,18}')
+  FROM f WHERE len(x) = 4 AND regexp_full_match(x[3], '[0-9]+') AND TRY_CAST(x[3] AS BIGINT) IS NOT NULL AND regexp_full_match(x[4], '[0-9]+') AND TRY_CAST(x[4] AS BIGINT) IS NOT NULL
 ), t AS (
   SELECT month, project, title, sum(views) AS views FROM ok GROUP BY ALL
 ), r AS (

@@ -17,11 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from ..functions.text import zero_pad
-
 
 def date_parts(df: DataFrame, day: str, prefix: str = "") -> DataFrame:
     """Add zero-padded ``year``, ``month`` and ``day`` text columns for ``day``."""
@@ -38,8 +36,9 @@ def _clustered(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *by)
 
 
-def _dynamic(df: DataFrame) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _replacing(df: DataFrame) -> DataFrameWriter:
+    """An overwrite that replaces only the partitions present in ``df``."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def write_partitioned(df: DataFrame, root: str, by: Sequence[str], mode: str = "overwrite") -> None:
@@ -47,16 +46,14 @@ def write_partitioned(df: DataFrame, root: str, by: Sequence[str], mode: str = "
     present in ``df`` (a rerun for some days leaves the other days alone).
     Rows are clustered by the partition columns first, so each task writes
     few files."""
-    _dynamic(df)
-    _clustered(df, by).write.mode(mode).partitionBy(*by).parquet(root)
+    _replacing(_clustered(df, by)).mode(mode).partitionBy(*by).parquet(root)
 
 
 def write_raw_json(df: DataFrame, root: str, by: Sequence[str], body: str = "body",
                    compression: str = "gzip") -> None:
     """One line per response: the body exactly as landed, non-ASCII text
     unescaped; the file suffix follows the codec."""
-    _dynamic(df)
-    _clustered(df.select(*by, body), by).write.mode("overwrite").partitionBy(*by).option(
+    _replacing(_clustered(df.select(*by, body), by)).partitionBy(*by).option(
         "compression", compression
     ).text(root)
 
@@ -64,16 +61,14 @@ def write_raw_json(df: DataFrame, root: str, by: Sequence[str], body: str = "bod
 def write_id_list(df: DataFrame, root: str, by: Sequence[str] = ("list_date", "source_list"),
                   compression: str = "gzip") -> None:
     """CSV id lists with the single header ``ids``, one folder per list."""
-    _dynamic(df)
-    _clustered(df.select(*by, "ids"), by).write.mode("overwrite").partitionBy(*by).option(
+    _replacing(_clustered(df.select(*by, "ids"), by)).partitionBy(*by).option(
         "header", "true"
     ).option("compression", compression).csv(root)
 
 
 def write_chunked(df: DataFrame, root: str, max_rows: int, by: Sequence[str] = ()) -> None:
     """Parquet files of at most ``max_rows`` rows each."""
-    _dynamic(df)
-    w = df.write.mode("overwrite").option("maxRecordsPerFile", str(max_rows))
+    w = _replacing(df).option("maxRecordsPerFile", str(max_rows))
     (w.partitionBy(*by) if by else w).parquet(root)
 
 
@@ -108,13 +103,7 @@ def write_features_and_stats(features: DataFrame, stats: DataFrame, features_roo
     The statistics are written only after the features have committed, so a
     published statistics file always describes complete link files.
     """
-    _dynamic(features)
-    _clustered(features, by).write.mode("overwrite").partitionBy(*by).option("header", "true").option(
+    _replacing(_clustered(features, by)).partitionBy(*by).option("header", "true").option(
         "compression", "gzip"
     ).option("escape", '"').csv(features_root)
-    stats.coalesce(1).write.mode("overwrite").parquet(stats_root)
-
-
-def block_names(df: DataFrame, block: str = "block_id") -> DataFrame:
-    """Add the five-digit staged-block name used when copying in blocks."""
-    return df.withColumn("block_name", zero_pad(block))
+    stats.write.mode("overwrite").parquet(stats_root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 TSV_NULL = "\\N"
 
 # A non-negative decimal integer, the only accepted form of a traffic count.
-COUNT_PATTERN = r"^[0-9]{1,18}$"
+COUNT_PATTERN = r"^[0-9]+$"
 
 # An integer or decimal number, optionally signed, as TSV numbers are written.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -66,12 +66,11 @@ def parse_traffic_lines(traffic: DataFrame, line: str = "line", source_file: str
     parsed = traffic.select(
         F.col(source_file).alias("source_file"), F.col(line).alias("line"), f.alias("_f"), hour.alias("hour")
     )
-    views_txt = F.get("_f", 2)
-    bytes_txt = F.get("_f", 3)
+    views, size = (F.when(F.get("_f", k).rlike(COUNT_PATTERN), F.get("_f", k).try_cast("bigint")) for k in (2, 3))
     reason = (
         F.when(F.size("_f") != 4, F.lit("field_count"))
-        .when(~views_txt.rlike(COUNT_PATTERN), F.lit("bad_views"))
-        .when(~bytes_txt.rlike(COUNT_PATTERN), F.lit("bad_bytes"))
+        .when(views.isNull(), F.lit("bad_views"))
+        .when(size.isNull(), F.lit("bad_bytes"))
     )
     return parsed.select(
         "source_file",
@@ -80,8 +79,8 @@ def parse_traffic_lines(traffic: DataFrame, line: str = "line", source_file: str
         "line",
         F.get("_f", 0).alias("project"),
         F.get("_f", 1).alias("title"),
-        F.when(views_txt.rlike(COUNT_PATTERN), views_txt.try_cast("bigint")).alias("views"),
-        F.when(bytes_txt.rlike(COUNT_PATTERN), bytes_txt.try_cast("bigint")).alias("bytes"),
+        views.alias("views"),
+        size.alias("bytes"),
         reason.alias("reason"),
     )
 

@@ -33,15 +33,14 @@ def start_daily_curation(log_stream: DataFrame, landed: str, curated: str, check
                          trigger: dict | None = None) -> StreamingQuery:
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         rows = _day_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").partitionBy("featured_day", "batch_id").parquet(landed)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("featured_day", "batch_id").parquet(landed)
         touched = rows.select("featured_day").distinct()
         if touched.isEmpty():
             return
         history = spark.read.parquet(landed).join(F.broadcast(touched), "featured_day", "left_semi")
         days = build_daily_artworks(history.drop("featured_day", "batch_id"))
-        days.write.mode("overwrite").partitionBy("featured_day").parquet(curated)
+        days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("featured_day").parquet(curated)
 
     w = log_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(rebuild)
     return w.trigger(**(trigger or {"availableNow": True})).start()

@@ -40,9 +40,3 @@ def data_root():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="medialoom-run-")
-
-
-def rows(df, order=None):
-    """Collected rows as plain tuples, sorted for order-free comparison."""
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))

@@ -7,7 +7,7 @@ from medialoom.operators.html import drop_navigation, extract_hrefs
 from medialoom.plans.archives import build_pageview_copy_plan, expand_byte_ranges
 from medialoom.sources.text_tables import parse_part_index, parse_traffic_lines, tsv_long_form
 
-from conftest import rows
+from result_rows import rows
 
 
 def test_hrefs_in_document_order(spark):

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import rows
+from result_rows import rows
 from medialoom.plans.generations import build_merged_generations
 
 

@@ -13,7 +13,7 @@ from medialoom.sources.files import (
     scan_tsv_lines,
 )
 
-from conftest import rows
+from result_rows import rows
 
 
 def test_partitioned_rerun_replaces_only_its_days(spark, scratch):

@@ -9,7 +9,7 @@ from medialoom.operators.graph import connected_components, pagerank
 from medialoom.operators.wikitext import explode_links, headings
 from medialoom.plans.links import build_link_churn, build_revisions_as_of, build_yearly_link_snapshots
 
-from conftest import rows
+from result_rows import rows
 
 LINK = re.compile(r"\[\[([^\[\]|#{}<>\n]*)(?:#([^\[\]|\n]*))?(?:\|([^\[\]]*))?\]\]")
 HEAD = re.compile(r"^[ \t]*(={2,6})[ \t]*(.*?\S.*?)[ \t]*\1[ \t]*$", re.M)

@@ -16,7 +16,7 @@ from medialoom.streaming.jobs import (
     stream_table,
 )
 
-from conftest import rows
+from result_rows import rows
 from test_paging import LOG_DDL
 
 
