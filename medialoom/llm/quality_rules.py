@@ -37,40 +37,43 @@ def measured(documents: DataFrame) -> DataFrame:
     """The counts that rules use, for each row of `documents` (doc_id, text); a null text has no words."""
     text = F.coalesce("text", F.lit(""))
     words = documents.select(
-        F.col("doc_id").cast("long"), text.alias("text"), F.filter(F.split(text, BLANKS), lambda word: word != "").alias("words"),
+        F.col("doc_id").cast("long"), text.alias("text"), F.array_remove(F.split(text, BLANKS), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     counts = words.select(
         "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", BLANKS, "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("text", r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
-        F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
-    )
-    run = F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - REPEATED_RUN), lambda at: F.xxhash64(*(F.get("hashes", at + k) for k in range(REPEATED_RUN)))
-    )
-    runs = counts.withColumn("runs", F.when(F.col("n_words") >= REPEATED_RUN, run)).drop("hashes")
-    return runs.withColumn("places", _repeated_places("runs")).withColumn("n_repeat_words", _covered("places")).drop("runs", "places")
-
-
-def _repeated_places(runs: str) -> Column:
-    """Sorted places of the runs that occur more than once; null if there are none."""
-    placed = F.array_sort(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
-    # Runs in order of their hashes: a place counts if the run before or behind it is the same.
-    kept = F.aggregate(
-        placed,
-        F.expr("named_struct('run', 0L, 'at', -1, 'places', cast(array() as array<int>))"),
-        lambda done, one: F.struct(
-            one.run.alias("run"), one.at.alias("at"),
-            F.when((done.at >= 0) & (done.run == one.run), F.concat(done.places, F.array(done.at, one.at))).otherwise(done.places).alias("places"),
-        ),
-        lambda done: F.array_sort(F.array_distinct(done.places)),
-    )
-    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), kept)
+        F.transform("words", lambda word: F.xxhash64(word)).alias("runs"),
+    ).withColumn("n_distinct", F.size(F.array_distinct("runs")).cast("long"))
+    for words_each in (1, 2, 4):  # a run of 8 words is two of 4, each of which is two of 2
+        counts = counts.withColumn("runs", _doubled("runs", words_each))
+    repeats = counts.withColumn("placed", _placed("runs")).drop("runs").withColumn("places", _repeated_places("placed")).drop("placed")
+    return repeats.withColumn("n_repeat_words", _covered("places")).drop("places")
+
+
+def _doubled(runs: str, size: int) -> Column:
+    """Hashes of all runs of twice `size` words, from those of `size` words."""
+    behind = F.slice(runs, size + 1, F.greatest(F.size(runs) - size, F.lit(0)))
+    ahead = F.slice(runs, 1, F.greatest(F.size(runs) - size, F.lit(0)))
+    return F.zip_with(ahead, behind, lambda one, other: F.xxhash64(one, other))
+
+
+def _placed(runs: str) -> Column:
+    """The runs with their places, in order of their hashes; null if none occurs twice."""
+    placed = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("at"))))
+    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), placed)
+
+
+def _repeated_places(placed: str) -> Column:
+    """Sorted places of the runs that occur more than once: the one before or behind is the same."""
+    same = F.filter(placed, lambda one, k: F.coalesce(
+        (F.get(placed, k - 1)["run"] == one["run"]) | (F.get(placed, k + 1)["run"] == one["run"]), F.lit(False)
+    ))
+    return F.sort_array(F.transform(same, lambda one: one["at"]))
 
 
 def _covered(places: str) -> Column:
