@@ -13,11 +13,15 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from ..session import ensure_checkpoint_dir
 
 
+#: Rows handled at a time, so that a task never holds the results of a whole Arrow batch.
+ROWS_AT_ONCE = 256
+
+
 def map_rows(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """One output row for each row: `function` takes its values and returns a tuple.
 
-    `schema` gives the output columns. Rows come in Arrow batches and are handled one by one,
-    so a task holds one batch at most.
+    `schema` gives the output columns. Rows come in Arrow batches; results leave the task after
+    every ROWS_AT_ONCE rows.
     """
     return flat_map_rows(rows, lambda *values: (function(*values),), schema)
 
@@ -28,8 +32,8 @@ def flat_map_rows(rows: DataFrame, function: Callable, schema: str | StructType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(out)
-        for batch in batches:
-            made = [row for values in zip(*(column.to_pylist() for column in batch.columns)) for row in function(*values)]
+        for part in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            made = [row for values in zip(*(column.to_pylist() for column in part.columns)) for row in function(*values)]
             columns = list(zip(*made)) if made else [()] * len(arrow)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
