@@ -43,7 +43,7 @@ def features(text: str | None) -> np.ndarray:
 
 def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS) -> np.ndarray:
     """Weight of each bucket after FTRL-proximal steps over the texts in the given order."""
-    known = [features(text) for text in texts]
+    known = [features(text).astype(np.int32) for text in texts]
     z, n, weights = np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(BUCKETS)
     for _ in range(epochs):
         for at, label in zip(known, labels):
