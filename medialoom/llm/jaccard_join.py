@@ -7,8 +7,9 @@ all documents:
 1. Equal sets fall into one class, which is compared once.
 2. A set can only be linked if most of its shingles occur in other sets too. Counting a fixed third
    of all shingles (chosen by hash, the same ones in every document) rules out nearly all sets.
-3. The others are grouped by the first shingles of their sets: in hash order, two linked sets always
-   share one within the first 1 - threshold of either, and index positions behind that are skipped.
+3. The others are grouped by the rarest shingles of their sets: two linked sets always share one
+   within the rarest 1 - threshold of either, and index positions behind that are skipped. Passages
+   that many documents share are common, so they hardly ever bring texts together that differ.
 4. Each group is joined over an inverted index. The overlaps of a set with all others are derived
    from those of a highly similar set before it: only the index lists of the shingles in which the
    two differ are read. Blocks of positions whose set sizes rule out a link are skipped.
@@ -19,8 +20,6 @@ are near copies of each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..lake import read_table
 from ..operators.graph import component_labels
-from .tasks import flat_map_rows, map_rows, probable, stored
+from .tasks import flat_map_arrays, map_rows, probable, stored
 from .words import SHINGLE_WORDS, mix, shingle_set
 
 PERCENT = 75
@@ -36,44 +35,32 @@ PERCENT = 75
 BLOCK_SHINGLES = 2_000_000
 #: Share of all hash values whose shingles are counted in step 2, as a divisor.
 COUNTED = 3
-#: Bound on the number of shingles that count as common.
-COMMON = 100_000
-
-
-def _profile(text: str | None, size: int) -> tuple[int, int, int]:
-    """Size of the text's set and a 128-bit fingerprint of it."""
-    found = shingle_set(text, size)
-    low, high = np.add.reduce(mix(found)), np.bitwise_xor.reduce(mix(found + np.uint64(len(found))))
-    return len(found), int(low.astype(np.int64)), int(np.uint64(high).astype(np.int64))
 
 
-def _low_shingles(text: str | None, size: int) -> tuple[np.ndarray, list[int]]:
-    """The text's set, and those of its shingles that steps 2 and 3 count."""
+def _profile(text: str | None, size: int) -> tuple[int, int, int, np.ndarray]:
+    """Size of the text's set, a 128-bit fingerprint of it, and those of its shingles that step 2 counts."""
     found = shingle_set(text, size)
-    return found, found[: np.searchsorted(found, np.uint64(2**64 // COUNTED))].astype(np.int64).tolist()
+    mixed = mix(found)
+    low, high = np.add.reduce(mixed), np.bitwise_xor.reduce(mixed)
+    counted = found[: np.searchsorted(found, np.uint64(2**64 // COUNTED))].view(np.int64)
+    return len(found), int(low.astype(np.int64)), int(np.uint64(high).astype(np.int64)), counted
 
 
-def _counted(text: str | None, size: int) -> Iterator[tuple[int, int]]:
-    found, low = _low_shingles(text, size)
-    owner = int(np.add.reduce(mix(found)).astype(np.int64))
-    return ((shingle, owner) for shingle in low)
+def _shingles(doc: int, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    found = shingle_set(text, size).view(np.int64)
+    return found, np.full(len(found), doc)
 
 
-def _first_shingles(doc: int, text: str, size: int, percent: int, common: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The shingles among which two linked sets share one, common shingles coming last."""
-    found = shingle_set(text, size)
-    first = len(found) - -(-percent * len(found) // 100) + 1
-    last = np.searchsorted(common, found, "right") > np.searchsorted(common, found)
-    return ((shingle, doc) for shingle in np.concatenate((found[~last], found[last]))[:first].astype(np.int64).tolist())
-
+def _rarest_shingles(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(shingle, doc): the rarest shingles of each set, among which two linked sets share one.
 
-def _common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """The shingles that make up more than 1 / COMMON of all that are counted: fewer than COMMON."""
-    counts = flat_map_rows(texts, lambda text: ((s,) for s in _low_shingles(text, size)[1]), "shingle long").groupBy("shingle").count()
-    counts = stored(counts.filter("count > 2"))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    often = counts.filter(F.col("count") * COMMON > total).select("shingle").toPandas()["shingle"]
-    return np.sort(often.to_numpy(np.int64).astype(np.uint64))
+    Shingles that no other set has need not be returned; a set with too many of them has none left.
+    """
+    owned = stored(flat_map_arrays(texts.select("doc", "text"), lambda doc, text: _shingles(doc, text, size), "shingle long, doc long"))
+    counts = owned.groupBy("shingle").count().filter("count > 1")
+    shared = owned.join(counts, "shingle").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+    rarest = shared.join(sets.select("doc", "n"), "doc").withColumn("first", F.expr(f"size(shared) + 1 - cast(({percent} * n + 99) div 100 as int)"))
+    return rarest.filter("first > 0").select(F.explode(F.slice("shared", F.lit(1), F.col("first"))).alias("s"), "doc").select("s.shingle", "doc")
 
 
 def overlaps_within(sets: list[np.ndarray], copies: np.ndarray, side: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,15 +151,14 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     linked with nothing and have no component. Rows that share a doc_id may share a component even if
     their texts differ. Other columns are ignored.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text")
     profile = stored(
-        map_rows(texts, lambda doc, text: (doc, *_profile(text, size)), "doc long, n long, low long, high long")
+        map_rows(texts, lambda doc, text: (doc, *_profile(text, size)), "doc long, n long, low long, high long, counted array<long>")
     )
     named = profile.filter("n > 0 and doc is not null")
     classes = stored(named.groupBy("n", "low", "high").agg(F.min("doc").alias("u"), F.count(F.lit(1)).alias("copies")))
 
-    shingles = flat_map_rows(texts.filter("doc is not null").select("text"), lambda text: _counted(text, size), "shingle long, low long")
+    shingles = named.select(F.explode("counted").alias("shingle"), "low")
     alone = (
         shingles.groupBy("shingle").agg(F.min("low").alias("low"), F.max("low").alias("other"))
         .filter("low = other").groupBy("low").agg(F.count(F.lit(1)).alias("alone"))
@@ -183,10 +169,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     )
     again = stored(probable(texts, open_sets, "doc").join(open_sets, "doc").dropDuplicates(["doc", "text"]))
 
-    common = spark.sparkContext.broadcast(_common_shingles(again.select("text"), size))
-    first = flat_map_rows(
-        again.select("doc", "text"), lambda doc, text: _first_shingles(doc, text, size, percent, common.value), "shingle long, doc long"
-    )
+    first = stored(_rarest_shingles(open_sets, again, size, percent))
     leaders = first.groupBy("shingle").agg(F.min("doc").alias("leader"), F.max("doc").alias("other")).filter("leader < other")
     near = first.join(leaders, "shingle").select(F.col("doc").alias("u"), F.col("leader").alias("v")).filter("u != v").distinct()
     group = component_labels(near).withColumnRenamed("a", "doc")
