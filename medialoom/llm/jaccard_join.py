@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..lake import read_table
 from ..operators.graph import component_labels
-from .tasks import flat_map_arrays, map_rows, probable, stored
+from .tasks import map_rows, probable, stored
 from .words import SHINGLE_WORDS, mix, shingle_set
 
 PERCENT = 75
@@ -46,17 +46,18 @@ def _profile(text: str | None, size: int) -> tuple[int, int, int, np.ndarray]:
     return len(found), int(low.astype(np.int64)), int(np.uint64(high).astype(np.int64)), counted
 
 
-def _shingles(doc: int, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    found = shingle_set(text, size).view(np.int64)
-    return found, np.full(len(found), doc)
+def _set_row(doc: int, text: str, size: int) -> tuple[int, int, np.ndarray]:
+    """A document's set with the first half of its fingerprint."""
+    found = shingle_set(text, size)
+    return doc, int(np.add.reduce(mix(found)).astype(np.int64)), found.view(np.int64)
 
 
-def _rarest_shingles(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """(shingle, doc): the rarest shingles of each set, among which two linked sets share one.
 
     Shingles that no other set has need not be returned; a set with too many of them has none left.
     """
-    owned = stored(flat_map_arrays(texts.select("doc", "text"), lambda doc, text: _shingles(doc, text, size), "shingle long, doc long"))
+    owned = sets.select(F.explode("shingles").alias("shingle"), "doc")
     counts = owned.groupBy("shingle").count().filter("count > 1")
     shared = owned.join(counts, "shingle").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
     rarest = shared.join(sets.select("doc", "n"), "doc").withColumn("first", F.expr(f"size(shared) + 1 - cast(({percent} * n + 99) div 100 as int)"))
@@ -126,11 +127,11 @@ def _run_overlaps(sets, copies, side, percent):
     return label, links
 
 
-def _join_block(size: int, percent: int):
+def _join_block(percent: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         first, second = key[1].as_py(), key[2].as_py()
         docs = table.column("doc").to_numpy()
-        sets = [shingle_set(text.as_py(), size) for text in table.column("text")]
+        sets = [found.values.to_numpy().view(np.uint64) for found in table.column("shingles")]
         side = None if first == second else table.column("own").to_numpy()
         peer, links = overlaps_within(sets, table.column("copies").to_numpy(), side, percent)
         smallest = np.full(len(docs), np.iinfo(np.int64).max)
@@ -165,26 +166,27 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     )
     open_sets = stored(
         classes.join(alone, "low", "left").filter(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n"))
-        .select(F.col("u").alias("doc"), "n", "copies")
+        .select(F.col("u").alias("doc"), "low", "n", "copies")
     )
-    again = stored(probable(texts, open_sets, "doc").join(open_sets, "doc").dropDuplicates(["doc", "text"]))
+    sets = map_rows(probable(texts, open_sets, "doc"), lambda doc, text: _set_row(doc, text, size), "doc long, low long, shingles array<long>")
+    sets = stored(sets.join(open_sets, ["doc", "low"]).dropDuplicates(["doc", "low"]))
 
-    first = stored(_rarest_shingles(open_sets, again, size, percent))
+    first = stored(_rarest_shingles(sets, percent))
     leaders = first.groupBy("shingle").agg(F.min("doc").alias("leader"), F.max("doc").alias("other")).filter("leader < other")
     near = first.join(leaders, "shingle").select(F.col("doc").alias("u"), F.col("leader").alias("v")).filter("u != v").distinct()
     group = component_labels(near).withColumnRenamed("a", "doc")
     group = stored(group.unionByName(group.select(F.col("component").alias("doc"), "component").distinct()))
 
-    members = again.join(group, "doc")
-    blocks = open_sets.join(group, "doc").groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = sets.join(group, "doc")
+    blocks = sets.select("doc", "n").join(group, "doc").groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = (
         members.join(blocks, "component")
         .withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
-        .select("component", "first", "second", "doc", "text", "copies", "own")
+        .select("component", "first", "second", "doc", "shingles", "copies", "own")
     )
-    found = stored(members.groupBy("component", "first", "second").applyInArrow(_join_block(size, percent), "u long, v long, links long"))
+    found = stored(members.groupBy("component", "first", "second").applyInArrow(_join_block(percent), "u long, v long, links long"))
     links = found.groupBy("u").agg(F.sum("links").alias("links"))
     labels = component_labels(found.filter("u != v").select("u", "v")).withColumnRenamed("a", "u")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,29 +40,6 @@ def flat_map_rows(rows: DataFrame, function: Callable, schema: str | StructType)
     return rows.mapInArrow(run, out)
 
 
-#: Values gathered before they leave the task; a single row may bring more.
-VALUES_AT_ONCE = 1 << 17
-
-
-def flat_map_arrays(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """As `flat_map_rows`, for many rows of numbers: `function` returns one numpy array for each column."""
-    out = _parse_datatype_string(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow, made, held = to_arrow_schema(out), [], 0
-        for batch in batches:
-            for values in zip(*batch.columns):
-                made.append(function(*(value.as_py() for value in values)))
-                held += len(made[-1][0])
-                if held >= VALUES_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*made)], schema=arrow)
-                    made, held = [], 0
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*made)], schema=arrow)
-
-    return rows.mapInArrow(run, out)
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there.
 
