@@ -40,13 +40,24 @@ def flat_map_rows(rows: DataFrame, function: Callable, schema: str | StructType)
     return rows.mapInArrow(run, out)
 
 
+#: Spark's setting to delete a query's shuffle files when the query ends.
+RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """The rows written to the shared checkpoint folder and read from there.
 
-    Later steps neither compute them again nor lose them with an executor.
+    Later steps neither compute them again nor lose them with an executor, so the shuffle files
+    behind them are deleted at once instead of filling the disks until the job ends.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(RELEASE, None)
+    spark.conf.set(RELEASE, "true")
+    try:
+        return rows.select("*").checkpoint(eager=True)  # a query takes the setting when it is made
+    finally:
+        spark.conf.unset(RELEASE) if before is None else spark.conf.set(RELEASE, before)
 
 
 #: Rows of the table that `probable` broadcasts, each with 64 bits.
