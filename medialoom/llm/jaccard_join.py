@@ -185,6 +185,7 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
         .select("component", "first", "second", "doc", "shingles", "copies", "own")
+        .repartition("component", "first", "second")  # else the joins above leave all blocks of a group in one task
     )
     found = stored(members.groupBy("component", "first", "second").applyInArrow(_join_block(percent), "u long, v long, links long"))
     links = found.groupBy("u").agg(F.sum("links").alias("links"))
