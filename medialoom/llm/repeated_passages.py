@@ -1,60 +1,180 @@
 """Removing passages that repeat across documents.
 
-A text is split into units: lines, and the sentences within them. Units are normalised and hashed,
-and the corpus is grouped by these digests. Of equal units, the one in the document of lowest id
-stays. A run of units that occur earlier is removed if it is long enough to be a passage, so common
-short sentences stay where they are.
+A text is compared by two kinds of pieces: its units, which are lines and the sentences within them,
+and every run of as many words as make a passage, wherever it begins. Of equal pieces, the one in
+the document of lowest id stays. Pieces that occur earlier and touch or overlap form a stretch; it is
+removed if it is long enough to be a passage, so common short sentences stay where they are.
+
+Only few runs of words occur twice. Each run is known by the lowest hash among its shorter runs, which
+equal runs share and neighbours mostly do too; runs whose lowest hash is in no other document are
+never compared.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from hashlib import blake2b
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
 from ..lake import read_table
-from .tasks import flat_map_rows, map_rows, probable
+from .tasks import ROWS_AT_ONCE, map_rows
+from .words import mix, sorted_distinct, word_hashes
 
-#: A line, or a sentence within it with the blanks behind it.
-UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
-#: Words of a removed run.
+#: Words of a removed stretch.
 PASSAGE_WORDS = 25
+#: Words of 64 bits in which keys that several documents have are marked.
+MARK_WORDS = 1 << 20
+#: By code point, whether a character is blank; all others are as the last.
+BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
-def units(text: str | None) -> Iterator[tuple[int, int, int, int, int]]:
-    """(digest, start, end, words, earlier equal units) of the text's units that have a word."""
-    seen: dict[int, int] = {}
-    for m in UNIT.finditer(text or ""):
-        words = m[0].lower().split()
-        if words:
-            digest = int.from_bytes(blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
-            yield digest, m.start(), m.end(), len(words), seen.get(digest, 0)
-            seen[digest] = seen.get(digest, 0) + 1
+def _over(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """For every `size` neighbours, what `join` makes of them, from ever longer parts that may overlap."""
+    reach = 1
+    while 2 * reach <= size:
+        values, reach = join(values[:-reach], values[reach:]), 2 * reach
+    return values if reach == size else join(values[: len(values) - size + reach], values[size - reach :])
+
+
+def _chained(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in order."""
+    h = a * np.uint64(0x9E3779B97F4A7C15)
+    h += b
+    h ^= h >> np.uint64(32)
+    return h
+
+
+class Pieces:
+    """The units of a text, then its runs of `least` words.
+
+    `piece` has the hash of each one's words, and `key` is equal for equal pieces.
+    """
+
+    def __init__(self, text: str, least: int):
+        self.least = least
+        letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        inside = np.zeros(len(letters) + 2, bool)
+        np.logical_not(BLANK[np.minimum(letters, len(BLANK) - 1)], out=inside[1:-1])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        self.starts, self.ends = edges[::2], edges[1::2]
+        n = len(self.starts)
+        self.piece = self.key = np.zeros(0, np.uint64)
+        if not n:
+            return
+        words = word_hashes(" ".join(text.lower().split()))
+        line = np.searchsorted(np.flatnonzero(letters == 10), self.starts)
+        self.new_line = line[1:] != line[:-1]
+        self.opens = np.ones(n + 1, bool)
+        before = letters[self.ends[:-1] - 1]
+        self.opens[1:-1] = self.new_line | (before == ord(".")) | (before == ord("!")) | (before == ord("?"))
+        self.first = np.flatnonzero(self.opens[:-1])
+        self.size = np.diff(self.first, append=n)
+        within = np.arange(n) - np.repeat(self.first, self.size)
+        self.piece = self.key = mix(np.add.reduceat(words * (2 * within + 3).astype(np.uint64), self.first))
+        if n >= least:
+            half = (least + 1) // 2
+            halves = mix(_over(words, half, _chained))
+            self.piece = np.concatenate((self.piece, _chained(halves[: n - least + 1], halves[least - half :])))
+            self.key = np.concatenate((self.key, _over(halves, least - half + 1, np.minimum)))
+
+    def places(self, chosen: np.ndarray) -> tuple[np.ndarray, ...] | None:
+        """piece, first and last word, start, end, whether it is as long as a passage, and whether the text has it before.
+
+        These are columns of the chosen pieces and of those that the text has before. Where a run
+        holds just one word of a longer unit, at either end, its place leaves that word out: one
+        equal word more is likely chance.
+        """
+        again = np.zeros(len(self.piece), bool)
+        units, n = len(self.first), len(self.starts)
+        runs = np.arange(len(self.piece) - units)
+        if len(sorted_distinct(self.piece)) < len(self.piece):
+            first, size = np.concatenate((self.first, runs)), np.concatenate((self.size, np.full(len(runs), self.least)))
+            _, before, same = np.unique(self.piece, return_index=True, return_inverse=True)
+            again = first >= first[before[same]] + size
+        at = np.flatnonzero(chosen | again)
+        if not len(at):
+            return None
+        unit, run = at[at < units], at[at >= units] - units
+        behind = run + self.least
+        first = np.concatenate((self.first[unit], run + (~self.opens[run] & self.opens[run + 1])))
+        last = np.concatenate((self.first[unit] + self.size[unit], behind - (self.opens[behind - 1] & ~self.opens[behind])))
+        starts = self.starts.copy()
+        starts[1:] = np.where(self.new_line, starts[1:], self.ends[:-1])  # blanks go with the word behind them
+        passage = np.concatenate((self.size[unit] >= self.least, np.ones(len(run), bool)))
+        return self.piece[at].view(np.int64), first, last, starts[first], self.ends[last - 1], passage, again[at]
+
+
+def _columns(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """The rows of all texts, where `function` takes doc_id and text and returns columns, or None."""
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            made = [found for values in zip(*(c.to_pylist() for c in part.columns)) if (found := function(*values)) is not None]
+            if made:
+                columns = (np.concatenate(c) for c in zip(*made))
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, arrow)], schema=arrow)
+
+    return texts.mapInArrow(run, _parse_datatype_string(schema))
+
+
+def _shared_keys(texts: DataFrame, least: int) -> np.ndarray:
+    """Marks of the keys that several documents have; their size does not depend on the texts."""
+
+    def keys(_, text):
+        return (sorted_distinct(Pieces(text or "", least).key).view(np.int64),)
+
+    shared = _columns(texts, keys, "key long").groupBy("key").count().filter("count > 1")
+    bit = "shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))"
+    rows = shared.groupBy(F.expr(f"key & {MARK_WORDS - 1}").alias("at")).agg(F.bit_or(F.expr(bit)).alias("bits")).toArrow()
+    marks = np.zeros(MARK_WORDS, np.uint64)
+    marks[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return marks
 
 
 def repeated_passages(documents: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
-    """Passages of at least `least` words that a document of lower id, or the same one, has earlier.
+    """Passages of at least `least` words that documents of lower id, or the same one, have earlier.
 
-    Returns doc_id, start and end in characters of the original text, n_words and kept_doc_id, where
-    the passage stays. Case and the width of blanks make no difference. Rows without a doc_id or
-    text have no passages. Rows should not share a doc_id. Other columns are ignored.
+    Returns doc_id, start and end in characters of the original text, n_words and kept_doc_id, the
+    lowest document in which the passage, or a part of it, stays. A passage may begin and end within
+    a sentence; of a sentence that is not part of it, a single equal word at its edge is left out and
+    not counted. Case and the width of blanks make no difference. Rows without a doc_id or text have
+    no passages. Rows should not share a doc_id. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    counted = flat_map_rows(texts, lambda doc, text: ((unit[0], doc) for unit in units(text)), "unit long, doc_id long")
-    first = counted.groupBy("unit").agg(F.min("doc_id").alias("kept_doc_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    placed = flat_map_rows(
-        texts, lambda doc, text: ((doc, place, *unit) for place, unit in enumerate(units(text))),
-        "doc_id long, place int, unit long, start int, end int, n_words int, earlier int",
-    )
-    again = probable(placed, first, "unit").join(first, "unit").filter("doc_id != kept_doc_id or earlier > 0")
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
+    marks = documents.sparkSession.sparkContext.broadcast(_shared_keys(texts, least))
+
+    def known(found: Pieces) -> np.ndarray:
+        return marks.value[found.key & np.uint64(MARK_WORDS - 1)] >> (found.key >> np.uint64(58)) & np.uint64(1) > 0
+
+    def owned(doc, text):
+        found = Pieces(text or "", least)
+        own = sorted_distinct(found.piece[known(found)])
+        return (own.view(np.int64), np.full(len(own), doc)) if len(own) else None
+
+    def placed(doc, text):
+        found = Pieces(text or "", least)
+        columns = found.places(known(found)) if len(found.piece) else None
+        return columns and (np.full(len(columns[0]), doc), *columns)
+
+    owners = _columns(texts, owned, "piece long, doc_id long").groupBy("piece")
+    kept = owners.agg(F.min("doc_id").alias("kept_doc_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    every = _columns(texts, placed, "doc_id long, piece long, first int, last int, start int, end int, passage boolean, earlier boolean")
+    # Pieces that only one text has stay in it.
+    again = every.join(kept, "piece", "left").withColumn("kept_doc_id", F.coalesce("kept_doc_id", "doc_id")).filter("doc_id != kept_doc_id or earlier")
+    order = Window.partitionBy("doc_id").orderBy("first")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = again.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
     return (
-        again.withColumn("run", run).groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min("kept_doc_id").alias("kept_doc_id"))
-        .filter(F.col("n_words") >= least).drop("run")
+        opened.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("last") - F.min("first")).cast("long").alias("n_words"),
+             F.min("kept_doc_id").alias("kept_doc_id"), F.max("passage").alias("passage"))
+        .filter(F.col("passage") | (F.col("n_words") >= least)).drop("run", "passage")
     )
 
 

@@ -151,6 +151,16 @@ def test_repeated_passages_keep_the_first(spark):
     assert kept[2].split() == "Another intro. Tail two.".split() and kept[1] == rows[0][1] and kept[4] is None
 
 
+def test_repeated_passages_within_sentences(spark):
+    shared = [f"p{k}" for k in range(60)]
+    rows = [(1, f"one {' '.join(shared)} two three"), (2, f"Ünlike.\nfour  five {'  '.join(shared).upper()} six seven eight. Nine.")]
+    rows += [(3, " ".join(shared[:24])), (4, " ".join(["again"] * 60)), (5, f"x {' '.join(shared[:25])} y. z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.repeated_passages(docs).collect()}
+    assert {doc: (r.kept_doc_id, r.n_words) for doc, r in found.items()} == {2: (1, 60), 4: (4, 35), 5: (1, 25)}
+    assert rows[1][1][found[2].start : found[2].end].lower().split() == shared
+
+
 def test_license_notices_with_gaps(spark):
     text = "x " * 50 + "Licensed under the new\nApache License, Version 2.0. More. All rights reserved."
     found = {r.license: text[r.start : r.end] for r in licenses.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "license to kill")], "doc_id long, text string")).collect()}
