@@ -1,10 +1,10 @@
 """Finding personal data, and words that give it away.
 
 Patterns find e-mail addresses, network addresses, card and phone numbers. Masking these may not be
-enough: a word that occurs almost only beside one address reveals it. For each protected value and
-each word near it, the corpus tells how much of the value's information the word carries: their
-pointwise mutual information as a share of the information of the value itself. Words above a
-threshold are disclosed terms and are masked with the value.
+enough: a word that occurs almost only in texts with one address reveals it. For each protected value
+and each word of the texts that hold it, the corpus tells how much of the value's information the word
+carries: their pointwise mutual information as a share of the information of the value itself. Words
+above a threshold are disclosed terms and are masked wherever they stand in a text with the value.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..lake import read_table
 from .spans import Span, before_sign, digest, joined
-from .tasks import flat_map_rows, map_rows, probable, stored
+from .tasks import flat_map_rows, improbable, map_rows, probable, stored, without
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -27,14 +27,12 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Characters on either side of a value in which words may disclose it.
+#: Characters on either side of a value that are its context.
 NEAR = 60
-#: A word must stand beside a value in so many different contexts to count.
+#: A word must share texts with a value in so many different contexts to count.
 CONTEXTS = 3
 #: Share of a value's information that a word may carry.
 DISCLOSED = 0.8
-#: Disclosing pairs of value and word in a block of the broadcast set.
-BLOCK_PAIRS = 2_000_000
 
 
 def luhn(digits: str) -> bool:
@@ -62,63 +60,83 @@ def _key(*parts: str) -> int:
     return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _beside(text: str, spans: list[Span]) -> Iterator[tuple[str, str, str, int, int]]:
-    """(value, word, context, start, end) of each whole word near a value."""
-    for start, _, end in spans:
-        first, last = max(0, start - NEAR), min(len(text), end + NEAR)
-        context = (text[first:start] + "\n" + text[end:last]).lower()
-        for m in WORD.finditer(text, first, last):
-            cut = (m.start() == first and text[first - 1 : first].isalpha()) or (m.end() == last and text[last : last + 1].isalpha())
-            if len(m[0]) > 2 and not cut and not any(a < m.end() and m.start() < b for a, _, b in spans):
-                yield text[start:end].lower(), m[0].lower(), context, m.start(), m.end()
+def _words(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """(word, start, end) of each word of three letters or more outside the spans, which rise by start."""
+    at, reach = 0, 0
+    for m in WORD.finditer(text):
+        while at < len(spans) and spans[at][0] < m.end():
+            at, reach = at + 1, max(reach, spans[at][2])
+        if m.end() - m.start() > 2 and m.start() >= reach:
+            yield m[0].lower(), m.start(), m.end()
 
 
-def _contexts(text: str | None) -> Iterator[tuple[int, int, str, int]]:
+def _held(key: int, text: str | None) -> Iterator[tuple[int, list[dict], list[str]]]:
+    """The text's values, each with its first context, and its words; nothing if it has no value."""
     text = text or ""
-    return ((_key(value, word), _key(value), word, _key(context)) for value, word, context, _, _ in _beside(text, personal_spans(text)))
+    spans = personal_spans(text)
+    values = {}
+    for start, _, end in spans:
+        context = text[max(0, start - NEAR) : start] + "\n" + text[end : end + NEAR]
+        values.setdefault(_key(text[start:end].lower()), _key(context.lower()))
+    if values:
+        yield key, [{"value": v, "context": c} for v, c in values.items()], list({word for word, _, _ in _words(text, spans)})
+
+
+def _distinct(texts: DataFrame) -> DataFrame:
+    """One row for each different text; only texts that may have copies are shuffled."""
+    copied = stored(texts.groupBy("key").count().filter("count > 1").select("key"))
+    return without(texts, copied, "key").unionByName(probable(texts, copied, "key").join(copied, "key", "left_semi").dropDuplicates(["key"]))
 
 
-def disclosing_pairs(texts: DataFrame, threshold: float = DISCLOSED) -> DataFrame:
-    """Keys of the pairs of value and word in which the word discloses the value.
+def disclosing_terms(texts: DataFrame, threshold: float = DISCLOSED) -> DataFrame:
+    """For each text with a value that some of its words disclose: its key and these terms.
 
-    Equal contexts count once, so copies of a text are no evidence.
+    `texts` has key, equal for equal texts only, and text. Equal texts count once, and a word needs
+    different contexts of the value, so copies are no evidence.
     """
-    near = stored(flat_map_rows(texts.select("text"), _contexts, "pair long, value long, word string, context long").distinct())
-    pairs = near.groupBy("pair", "value", "word").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= CONTEXTS)
-    pairs = stored(pairs.join(near.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("mentions")), "value"))
-    if pairs.isEmpty():
-        return pairs.select("pair")
-    spoken = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-    words = probable(spoken, pairs, "word").groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    total = texts.count()
-    known = pairs.join(words, "word", "left").withColumn("texts", F.greatest("texts", "together"))
-    shared = F.log(total * F.col("together") / (F.col("mentions") * F.col("texts")))
-    return known.filter(shared >= threshold * F.log(F.lit(total) / F.col("mentions"))).select("pair").distinct()
-
-
-def with_spans(documents: DataFrame, threshold: float = DISCLOSED, block: int = BLOCK_PAIRS) -> DataFrame:
+    different = _distinct(texts)
+    held = stored(flat_map_rows(different.select("key", "text"), _held, "key long, held array<struct<value:long,context:long>>, words array<string>"))
+    values = held.select("key", F.inline("held"))
+    mentions = values.groupBy("value").agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("context").alias("contexts"))
+    mentions = stored(mentions.filter(F.col("contexts") >= CONTEXTS).drop("contexts"))
+    values = stored(probable(values, mentions, "value").join(mentions, "value"))
+    if values.isEmpty():
+        return values.select("key", F.array(F.lit("")).alias("terms"))
+    words = probable(held, values, "key").select("key", F.explode("words").alias("word"))
+    known = stored(words.groupBy("word").count().filter(F.col("count") >= CONTEXTS).select("word"))
+    spoken = different.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
+    counts = stored(known.join(probable(spoken, known, "word").groupBy("word").agg(F.count(F.lit(1)).alias("texts")), "word", "left"))
+    total = different.count()
+    # Even a word in all texts of the value discloses it only if few other texts have the word.
+    most = values.agg(F.max("mentions")).first()[0]
+    rare = stored(counts.filter(F.coalesce("texts", F.lit(0)) <= most**threshold * total ** (1 - threshold) + 1))
+    enough = F.log(total * F.col("together") / (F.col("mentions") * F.greatest("texts", "together"))) >= threshold * F.log(F.lit(total) / F.col("mentions"))
+    bound = F.pow("mentions", F.lit(threshold)) * total ** (1 - threshold) + 1
+    both = stored(probable(words, rare, "word").join(rare, "word").join(values, "key").filter(F.coalesce("texts", F.lit(0)) <= bound))
+    pairs = both.groupBy("value", "word", "mentions", "texts").agg(F.count(F.lit(1)).alias("together"), F.count_distinct("context").alias("contexts"))
+    pairs = stored(pairs.filter((F.col("contexts") >= CONTEXTS) & enough).select("value", "word"))
+    return both.join(pairs, ["value", "word"], "left_semi").groupBy("key").agg(F.collect_set("word").alias("terms"))
+
+
+def with_spans(documents: DataFrame, threshold: float = DISCLOSED) -> DataFrame:
     """The rows of `documents` with their personal spans added, as an array of start, kind and end.
 
-    Kinds are places in KINDS. The pairs go to the tasks in blocks of bounded size; more than one
-    block only adds passes within the same tasks.
+    Kinds are places in KINDS. Only texts that may have disclosed terms are shuffled.
     """
     place = documents.columns.index("text")
-    pairs = stored(disclosing_pairs(documents.select("text"), threshold))
-    blocks = max(1, -(-pairs.count() // block))
-    found = documents.withColumn("spans", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))
-    for k in range(blocks):
-        chosen = pairs.filter(F.pmod("pair", F.lit(blocks)) == k).collect()
-        known = documents.sparkSession.sparkContext.broadcast({row.pair for row in chosen})
-
-        def search(*row, known=known):
-            text = row[place] or ""
-            spans = personal_spans(text)
-            terms = [(start, 4, end) for value, word, _, start, end in _beside(text, spans) if _key(value, word) in known.value] if known.value else []
-            earlier = [(s["start"], s["kind"], s["end"]) for s in row[-1]]
-            return *row[:-1], [dict(zip(("start", "kind", "end"), s)) for s in sorted({*spans, *terms, *earlier})]
-
-        found = map_rows(found, search, found.schema)
-    return found
+    keyed = documents.withColumn("_key", F.xxhash64("text"))
+    terms = stored(disclosing_terms(keyed.select(F.col("_key").alias("key"), "text"), threshold)).withColumnRenamed("key", "_key")
+    joined_terms = probable(keyed, terms, "_key").join(terms, "_key", "left").select(*documents.columns, "terms")
+    clear = improbable(keyed, terms, "_key").select(*documents.columns, F.lit(None).cast("array<string>").alias("terms"))
+
+    def search(*row):
+        text, terms = row[place] or "", set(row[-1] or ())
+        spans = personal_spans(text)
+        found = [(start, 4, end) for word, start, end in _words(text, spans) if word in terms] if terms else []
+        return *row[:-1], [dict(zip(("start", "kind", "end"), s)) for s in sorted({*spans, *found})]
+
+    schema = documents.withColumn("spans", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")).schema
+    return map_rows(clear.unionByName(joined_terms), search, schema)
 
 
 def masked(documents: DataFrame, threshold: float = DISCLOSED) -> DataFrame:

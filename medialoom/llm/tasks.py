@@ -82,6 +82,11 @@ def probable(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return _marked(rows, keys, column).filter("_known").drop("_known")
 
 
+def improbable(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows that `probable` leaves out."""
+    return _marked(rows, keys, column).filter("not _known").drop("_known")
+
+
 def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows whose value of `column` is not among that of `keys`; only rows that may be are shuffled."""
     marked = _marked(rows, keys, column)

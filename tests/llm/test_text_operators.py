@@ -134,6 +134,18 @@ def test_personal_data_and_disclosing_words(spark):
     assert kept[0] == "note0 from [term] at [email] about item0" and kept[10] == rows[8][1]
 
 
+def test_disclosing_words_far_from_the_value(spark):
+    # The name and the address are made up.
+    far = " ".join(["plain"] * 40)
+    rows = [(k, f"Zorblax {far} note{k} at me@corp.example.org now{k} {far} zorblax") for k in range(8)]
+    rows += [(k, f"Zorblax {far} note0 at me@corp.example.org now0 {far} zorblax") for k in range(100, 400)]
+    rows += [(k, f"{far} note{k} now{k}") for k in range(500, 560)] + [(600, "Zorblax alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in personal_data.masked(docs).collect()}
+    assert len(kept) == len(rows) and kept[600] == "Zorblax alone"
+    assert all(kept[k].split()[0] == kept[k].split()[-1] == "[term]" and kept[k].count("[term]") == 2 for k in (*range(8), *range(100, 400)))
+
+
 def test_email_search_equals_plain_search():
     text = "a@b a@b.c,x@@y.z \nfoo@bar.com@baz.org @ q.w+e@r-t.y. u@i.o\nv@n.m"
     assert [m[0] for m in personal_data.before_sign(personal_data.EMAIL, "@", text)] == [m[0] for m in personal_data.EMAIL.finditer(text)]
