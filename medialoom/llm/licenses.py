@@ -73,14 +73,22 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 class Notices:
-    """Notices as words, each with its rarest words, by which it is looked for."""
+    """Notices as words, each with its rarest words, by which it is looked for.
 
-    def __init__(self, notices: dict[str, str]):
+    These are one more than `least` allows to be missing, so each copy holds one of them.
+    """
+
+    def __init__(self, notices: dict[str, str], least: float):
+        self.least = least
         split = {name: WORD.findall(text.lower()) for name, text in notices.items()}
         common = Counter(word for words in split.values() for word in set(words))
-        self.notices = [(name, words, sorted(set(words), key=lambda w: (common[w], -len(w), w))[:2]) for name, words in split.items() if words]
+        self.notices = []
+        for name, words in split.items():
+            seeds = 1 + sum(len(words) - k >= least * len(words) for k in range(1, len(words)))
+            if words:
+                self.notices.append((name, words, sorted(set(words), key=lambda w: (common[w], -len(w), w))[:seeds]))
 
-    def find(self, text: str | None, least: float) -> Iterator[tuple[str, int, int, float]]:
+    def find(self, text: str | None) -> Iterator[tuple[str, int, int, float]]:
         """(license, start, end, coverage) of each notice in the text."""
         lower = (text or "").lower()
         if len(lower) != len(text or ""):  # a few characters change their length
@@ -88,18 +96,47 @@ class Notices:
         for name, words, rare in self.notices:
             reach = 12 * len(words) + 40
             end = 0
-            for m in re.finditer("|".join(map(re.escape, rare)), lower) if any(word in lower for word in rare) else ():
+            there = [word for word in rare if word in lower]
+            for m in re.finditer(rf"\b(?:{'|'.join(there)})\b", lower) if there else ():
                 if m.start() < end:
                     continue
-                first = max(end, m.start() - reach)
-                around = list(WORD.finditer(lower, first, m.end() + reach))
-                pairs = align(words, [w[0] for w in around])
-                # Of words that stray far from the others, only the closest stretch counts.
-                pairs = [(p, q) for p, q in pairs if abs((q - pairs[len(pairs) // 2][1]) - (p - pairs[len(pairs) // 2][0])) <= len(words) // 2 + 1]
-                if len(pairs) >= least * len(words):
+                around = list(WORD.finditer(lower, max(end, m.start() - reach), m.end() + reach))
+                near = [w[0] for w in around]
+                at = next(k for k, w in enumerate(around) if w.end() >= m.end())
+                pairs = max((self._copy(words, rare, near, at, place) for place, word in enumerate(words) if word == m[0]), key=len)
+                if len(pairs) < self.least * len(words):  # a rare word may also stand between the notice's words
+                    pairs = _close(align(words, near), len(words))
+                if len(pairs) >= self.least * len(words):
                     end = around[pairs[-1][1]].end()
                     yield name, around[pairs[0][1]].start(), end, len(pairs) / len(words)
 
+    @staticmethod
+    def _copy(words: list[str], rare: list[str], near: list[str], at: int, place: int) -> list[tuple[int, int]]:
+        """Aligns the copy in which near[at] is words[place]; it ends where a rare word comes once too often."""
+
+        def length(wanted: list[str], found: list[str]) -> int:
+            left = Counter(wanted)
+            for k, word in enumerate(found):
+                if word in rare:
+                    left[word] -= 1
+                    if left[word] < 0:
+                        return k
+            return len(found)
+
+        first = at - length(words[:place], near[:at][::-1])
+        last = at + 1 + length(words[place + 1 :], near[at + 1 :])
+        before = [(p, q + first) for p, q in align(words[:place], near[first:at])]
+        behind = [(p + place + 1, q + at + 1) for p, q in align(words[place + 1 :], near[at + 1 : last])]
+        return _close([*before, (place, at), *behind], len(words))
+
+
+def _close(pairs: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """The pairs without words that stray far from the others."""
+    if not pairs:
+        return pairs
+    p0, q0 = pairs[len(pairs) // 2]
+    return [(p, q) for p, q in pairs if abs((q - q0) - (p - p0)) <= size // 2 + 1]
+
 
 def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, least: float = COVERAGE) -> DataFrame:
     """The notices in `documents` (doc_id, text): doc_id, license, start and end in characters, coverage.
@@ -107,10 +144,10 @@ def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, lea
     coverage is the share of the notice's words found in order, at least `least`. Case, punctuation
     and line breaks make no difference. A null or empty text has none. Other columns are ignored.
     """
-    known = documents.sparkSession.sparkContext.broadcast(Notices(notices))
+    known = documents.sparkSession.sparkContext.broadcast(Notices(notices, least))
     return flat_map_rows(
         documents.select(F.col("doc_id").cast("long"), "text"),
-        lambda doc, text: ((doc, *found) for found in known.value.find(text, least)),
+        lambda doc, text: ((doc, *found) for found in known.value.find(text)),
         "doc_id long, license string, start int, end int, coverage double",
     )
 

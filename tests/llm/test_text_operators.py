@@ -179,6 +179,17 @@ def test_license_notices_with_gaps(spark):
     assert found == {"Apache-2.0": "Licensed under the new\nApache License, Version 2.0", "reserved": "All rights reserved"}
 
 
+def test_license_notices_close_together_or_without_their_rarest_words():
+    known = licenses.Notices(licenses.NOTICES, licenses.COVERAGE)
+    # The holders are made up.
+    text = "Copyright 2015 A. All rights reserved.\nCopyright 2016 B. All rights reserved. And more text follows."
+    assert [text[start:end] for _, start, end, _ in known.find(text)] == ["All rights reserved"] * 2
+    for name, words, rare in known.notices:
+        missing = [word for word in words if word not in rare[:-1]]
+        found = [n for n, *_ in known.find(" ".join(["x", *missing, "y"] * 2)) if n == name]
+        assert len(found) == (2 if len(missing) >= licenses.COVERAGE * len(words) else 0), name
+
+
 def test_rule_counts_match_plain_python(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet"
     docs = spark.read.parquet(folder)
