@@ -18,28 +18,24 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for the cluster, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder, shared by all executors.
 
-    A cluster names it in ``spark.checkpoint.dir``; it is used as given.  Only
-    a local session without one (tests, a laptop) gets a fresh folder of its
-    own, since a machine-local folder cannot serve executors on other hosts.
+    A cluster names it in ``spark.checkpoint.dir``; a folder that the session
+    already has is kept, since Spark makes a new subfolder each time one is
+    set.  Only a local session without one (tests, a laptop) gets a fresh
+    folder of its own, since a machine-local folder cannot serve executors on
+    other hosts.
     """
-    d = checkpoint_dir(spark)
-    if not d:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    present = spark.sparkContext.getCheckpointDir()
+    if present:
+        return present
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
         import tempfile
 
-        d = tempfile.mkdtemp(prefix="medialoom-checkpoint-")
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+        folder = tempfile.mkdtemp(prefix="medialoom-checkpoint-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
