@@ -1,7 +1,7 @@
 """Phrases whose words stand together far more often than by chance, for each language.
 
 Occurrences are kept as a table sorted by piece of text and position, one row per block of text: entry p
-of a block names the phrase that starts at position p, and a gap follows every piece. Two phrases that
+of a block numbers the phrase that starts at position p, and a gap follows every piece. Two phrases that
 start at adjacent positions of the same piece join to one that is a word longer. The phrases of all
 blocks are counted, those that are too rare leave the occurrences, and only then the next length follows.
 """
@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..lake import read_table
 from ..operators.ordering import top_n
-from .tasks import stored
+from .tasks import stored, written
 
 MAX_WORDS = 3
 MIN_COUNT = 10
@@ -31,15 +32,6 @@ BLOCK_WORDS = 1 << 20
 
 #: Lower-cases A-Z, and makes each sign or line break that ends a piece a full stop, and a tab a space.
 PIECES = bytes(46 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLOCKS = "lang string, places binary, phrases array<string>, counts array<long>"
-
-
-def _block(lang: str, places: np.ndarray, phrases: list[str]) -> pa.RecordBatch:
-    """A row of occurrences: the phrase at each position (-1: none), their texts and counts."""
-    counts = np.bincount(places[places >= 0], minlength=len(phrases))
-    columns = [pa.array([lang]), pa.array([places.astype(np.int32).tobytes()], pa.binary())]
-    columns += [pa.array([phrases], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "places", "phrases", "counts"])
 
 
 class _Words:
@@ -57,12 +49,18 @@ class _Words:
         return len(words)
 
 
+WORDS = "lang string, places binary, words array<string>, counts array<long>"
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The occurrences of single words in (lang, text) rows."""
+    """Blocks of (lang, text) rows: the number of the word at each position (-1: none), the words, their counts."""
 
     def made() -> Iterator[pa.RecordBatch]:
         for lang, words in open_blocks.items():
-            yield _block(lang, np.frombuffer(words.places, np.int32) - 1, [word.decode() for word in words.numbers][1:])
+            places, names = np.frombuffer(words.places, np.int32) - 1, [word.decode() for word in words.numbers][1:]
+            counts = np.bincount(places[places >= 0], minlength=len(names))
+            row = pa.array([places.tobytes()], pa.binary()), pa.array([names], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), *row], ["lang", "places", "words", "counts"])
 
     open_blocks, size = defaultdict(_Words), 0
     for batch in batches:
@@ -74,33 +72,86 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from made()
 
 
-def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Joins each kept phrase with the kept phrase that starts at the next position."""
+BLOCKS = "block long, places binary, ids array<long>"
+
+
+def _block(block: int, places: np.ndarray, groups: list[int], ids: pa.Array) -> pa.RecordBatch:
+    """A row of the occurrences whose group is among `groups`; these are numbered anew and named by `ids`."""
+    numbers = np.full(max(places.max(initial=-1), *groups) + 2, -1, np.int32)  # the last one stands for no phrase
+    numbers[groups] = np.arange(len(groups))
+    columns = [pa.array([block]), pa.array([numbers[places].tobytes()], pa.binary()), pa.array([ids.to_pylist()], pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays(columns, ["block", "places", "ids"])
+
+
+def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences of the words that were kept."""
     for batch in batches:
-        for lang, places, phrases, kept in zip(*batch.columns):
-            phrases = phrases.as_py()
-            alive = np.zeros(len(phrases) + 1, bool)  # the last one stands for no phrase
-            alive[kept.values.to_numpy()] = True
-            places = np.frombuffer(places.as_py(), np.int32)
-            starts = np.flatnonzero(alive[places[:-1]] & alive[places[1:]])
-            pairs, found = np.unique(places[starts].astype(np.int64) * len(phrases) + places[starts + 1], return_inverse=True)
-            longer = np.full(len(places), -1, np.int32)
-            longer[starts] = found
-            texts = [f"{phrases[a]} {phrases[b].rpartition(' ')[2]}" for a, b in zip(*(x.tolist() for x in divmod(pairs, max(len(phrases), 1))))]
-            yield _block(lang.as_py(), longer, texts)
+        for block, places, groups, ids in zip(*batch.columns):
+            yield _block(block.as_py(), np.frombuffer(places.as_py(), np.int32), groups.as_py(), ids.values)
+
 
+def _joined(places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Positions where a phrase and the one that starts a word later are both there, and the pair of their numbers."""
+    phrases = np.frombuffer(places, np.int32).astype(np.int64)
+    starts = np.flatnonzero((phrases[:-1] >= 0) & (phrases[1:] >= 0))
+    return starts, phrases[starts] << 32 | phrases[starts + 1]
 
-def _frequent(blocks: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, a): the phrases that all blocks together hold often enough."""
-    each = blocks.select("lang", F.explode(F.arrays_zip("phrases", "counts")).alias("p"))
-    return each.groupBy("lang", F.col("p.phrases").alias("phrase")).agg(F.sum("p.counts").alias("a")).filter(F.col("a") >= least)
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each block, with their counts."""
+    for batch in batches:
+        for block, places, ids in zip(*batch.columns):
+            pairs, counts = np.unique(_joined(places.as_py())[1], return_counts=True)
+            ids = ids.values.to_numpy()
+            columns = [np.full(len(pairs), block.as_py()), np.arange(len(pairs)), counts, ids[pairs >> 32], ids[pairs & 0xFFFFFFFF]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "place", "n", "first", "second"])
 
 
-def _extended(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrences of phrases that are a word longer, made from frequent ones only."""
-    each = blocks.select("block", "lang", F.posexplode("phrases").alias("place", "phrase"))
-    kept = each.join(frequent, ["lang", "phrase"], "left_semi").groupBy("block").agg(F.collect_list("place").alias("kept"))
-    return blocks.join(kept, "block").select("lang", "places", "phrases", "kept").mapInArrow(_longer, BLOCKS)
+def _frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The occurrences of the pairs that were kept, as phrases of their own."""
+    for batch in batches:
+        for block, places, groups, ids in zip(*batch.columns):
+            starts, pairs = _joined(places.as_py())
+            longer = np.full(len(places.as_py()) // 4, -1, np.int64)
+            longer[starts] = np.unique(pairs, return_inverse=True)[1]
+            yield _block(block.as_py(), longer, groups.as_py(), ids.values)
+
+
+def _frequent(groups: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The groups of each block that all blocks together hold often enough: their count `a` and common `id`.
+
+    A group has one row in a block at most, so no key is much more common than others.
+    """
+    same = Window.partitionBy(*keys)
+    counted = groups.withColumn("row", F.monotonically_increasing_id()).withColumns(
+        {"a": F.sum("n").over(same), "id": F.min("row").over(same)}
+    )
+    return written(counted.filter(F.col("a") >= least).select("block", "place", "id", "a", *keys, (F.col("row") == F.col("id")).alias("one")))
+
+
+def _kept(blocks: DataFrame, frequent: DataFrame, only: Callable) -> DataFrame:
+    """The occurrences of the frequent groups."""
+    lists = frequent.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("kept"))
+    joined = blocks.select("block", "places").join(lists, "block").select("block", "places", "kept.place", "kept.id")
+    return written(joined.mapInArrow(only, BLOCKS))
+
+
+def _frequent_phrases(texts: DataFrame, max_words: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
+    """(lang, n), the words of each language, and for each length (id, lang, phrase, a)."""
+    blocks = written(texts.mapInArrow(_word_blocks, WORDS).withColumn("block", F.monotonically_increasing_id()))
+    totals = blocks.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (n, x) -> n + x)")).alias("n"))
+    words = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
+    frequent = _frequent(words.select("block", "place", "lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("n")), ["lang", "phrase"], least)
+    found = [frequent.filter("one").select("id", "lang", "phrase", "a")]
+    for length in range(2, max_words + 1):
+        blocks = _kept(blocks, frequent, _frequent_words if length == 2 else _frequent_pairs)
+        pairs = blocks.mapInArrow(_pairs, "block long, place long, n long, first long, second long")
+        frequent = _frequent(pairs, ["first", "second"], least)
+        starts = found[-1].select(F.col("id").alias("first"), "lang", F.col("phrase").alias("start"))
+        ends = found[-1].select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("end"))
+        longer = frequent.filter("one").join(starts, "first").join(ends, "second")
+        found.append(stored(longer.select("id", "lang", F.concat_ws(" ", "start", "end").alias("phrase"), "a")))
+    return totals, found
 
 
 def _part(first: str, count: str) -> str:
@@ -146,16 +197,9 @@ def collocations(
     columns are ignored.
     """
     texts = documents.filter("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    blocks = stored(texts.mapInArrow(_word_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()))
-    totals = blocks.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (n, x) -> n + x)")).alias("n"))
-    found = [stored(_frequent(blocks, min_count))]
-    for _ in range(1, max_words):
-        blocks = stored(_extended(blocks, found[-1]).withColumn("block", F.monotonically_increasing_id()))
-        found.append(stored(_frequent(blocks, min_count)))
-    frequent, candidates = found[0], found[1]
-    for longer in found[2:]:
-        candidates = candidates.unionByName(longer)
-    frequent = frequent.unionByName(candidates)
+    totals, found = _frequent_phrases(texts, max_words, min_count)
+    candidates = reduce(DataFrame.unionByName, found[1:])
+    frequent = found[0].unionByName(candidates)
     ranked = top_n(
         _scored(_uncovered(candidates, COVERED_PERCENT), frequent), ["lang"],
         [F.desc("score"), F.desc("a"), F.asc("phrase")], reported, salt_on=["phrase"],

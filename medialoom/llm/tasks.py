@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -60,6 +61,19 @@ def stored(rows: DataFrame) -> DataFrame:
         spark.conf.unset(RELEASE) if before is None else spark.conf.set(RELEASE, before)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """As `stored`, in compressed columns: less disk for large rows, more time for small tables."""
+    spark = rows.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/written-{uuid.uuid4().hex}"
+    before = spark.conf.get(RELEASE, None)
+    spark.conf.set(RELEASE, "true")
+    try:
+        rows.select("*").write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.unset(RELEASE) if before is None else spark.conf.set(RELEASE, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 #: Rows of the table that `probable` broadcasts, each with 64 bits.
 MARK_ROWS = 1 << 18
 
