@@ -26,6 +26,7 @@ JOBS = {
     "series": "publish_series",
     "tsv": "publish_tsv_snapshots",
     "pageviews": "publish_pageviews",
+    "pagecounts": "publish_pagecounts",
     "raw": "publish_raw_archive",
     "links": "publish_link_history",
     "link-snapshots": "publish_link_snapshots",

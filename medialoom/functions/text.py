@@ -42,6 +42,28 @@ def normalize_title(c: Column | str) -> Column:
     return F.concat(F.upper(F.substring(t, 1, 1)), t.substr(F.lit(2), F.length(t)))
 
 
+# A run of percent-encoded bytes, a run of other characters, or a lone percent sign.
+_ENCODED_PARTS = r"(?s)(?:%[0-9A-Fa-f]{2})+|[^%]+|%"
+
+
+def percent_decoded(c: Column | str) -> Column:
+    """Text with its %XX sequences decoded as UTF-8; '+' is a plus sign.
+
+    Text in which any sequence isn't valid UTF-8 stays as written as a whole.
+    A character of other text never completes a sequence, so each run of
+    encoded bytes can be decoded by itself.
+    """
+    text = _c(c)
+
+    def decoded(part: Column) -> Column:
+        as_bytes = F.unhex(F.replace(part, F.lit("%"), F.lit("")))
+        return F.when(F.length(part) < 3, part).when(part.startswith("%"), F.try_validate_utf8(as_bytes.cast("string"))).otherwise(part)
+
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_ENCODED_PARTS), 0), decoded)
+    valid = ~F.exists(parts, lambda part: part.isNull())
+    return F.when(text.contains("%") & valid, F.array_join(parts, "")).otherwise(text)
+
+
 def snapshot_date(path: Column | str) -> Column:
     """Date in a ``snapshot.<yyyy-mm-dd>.csv.gz`` file name."""
     return F.regexp_extract(_c(path), r"snapshot\.(\d{4}-\d{2}-\d{2})\.csv", 1).try_cast("date")

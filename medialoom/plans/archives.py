@@ -79,13 +79,8 @@ def object_inventory_scan(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Directory listings and part indexes
 
-def _listings(pages: DataFrame) -> DataFrame:
-    """Listing pages; each (source, month) is stored once, so no copy removal."""
-    return pages
-
-
 def build_listing_links(pages: DataFrame) -> DataFrame:
-    links = extract_hrefs(_listings(pages), ["source", "month"])
+    links = extract_hrefs(pages, ["source", "month"])
     return drop_navigation(links)
 
 
@@ -137,23 +132,50 @@ def pagecount_destinations(parts: DataFrame) -> DataFrame:
     )
 
 
-PAGECOUNT_COLUMNS = ["lang", "month", "hour", "project", "title", "views", "bytes", "source_file"]
+# Hour stamp of a pagecount file, the only names that carry one.
+PAGECOUNT_FILE = r"^pagecounts-(\d{8})-(\d{6})\.gz$"
+
+
+def _chosen_pagecounts(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """The parsed lines of the chosen part files, with lang, month and file.
+
+    A part indexed under two languages is stored, and counted, under both. The
+    chosen parts are one row per listed file, a table as small as the listings.
+    """
+    dests = pagecount_destinations(parts).withColumnRenamed("dest", "source_file")
+    return parse_traffic_lines(lines).drop("month", "hour").join(dests, "source_file")
 
 
-def build_ingest_pagecounts(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """Typed page counts of the chosen part files that have landed.
+def build_pagecount_ingest(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Typed counts of the chosen part files that have landed.
 
-    ``lines`` are (source_file, line) with the stored key of each file; a
-    line counts only when its file is the destination of a part chosen for
-    a language, and it is labelled with that language (a part indexed under
-    two languages is stored, and counted, under both).  Lines are parsed
-    like page views: four fields, non-negative integer counts.  The chosen
-    parts are one row per listed file, so the join is against a table as
-    small as the listings.
+    ``lines`` are (source_file, line) with the stored path of each file. Lines
+    that say the same are one row, with their number in ``n``; projects and
+    titles stay as written. ``hour`` comes from the file's name.
     """
-    dests = pagecount_destinations(parts).select(F.col("dest").alias("source_file"), "lang").distinct()
-    parsed = parse_traffic_lines(lines).filter(F.col("reason").isNull())
-    return parsed.join(dests, "source_file", "inner").select(*PAGECOUNT_COLUMNS)
+    counted = _chosen_pagecounts(lines, parts).filter(F.col("reason").isNull()).groupBy(
+        "lang", "month", "file", "project", "title", "views", "bytes"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    stamp = F.concat(F.regexp_extract("file", PAGECOUNT_FILE, 1), F.regexp_extract("file", PAGECOUNT_FILE, 2))
+    hour = F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz")
+    return counted.select("lang", "month", "file", hour.alias("hour"), "project", "title", "views", "bytes", "n")
+
+
+def pagecount_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed hourly page counts of the part files chosen per language and month."""
+    return build_pagecount_ingest(read_table(spark, root, "pagecount_lines"), pagecount_parts(spark, root))
+
+
+def build_pagecount_rejects(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Lines of the chosen files that aren't counts, with the reason."""
+    rejected = _chosen_pagecounts(lines, parts).filter(F.col("reason").isNotNull())
+    return rejected.select("lang", "month", "file", "line", "reason")
+
+
+def build_pagecount_missing(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Chosen files without any landed line."""
+    landed = lines.select(F.col("source_file").alias("dest")).distinct()
+    return pagecount_destinations(parts).join(landed, "dest", "left_anti").select("lang", "month", "file", "dest")
 
 
 def landed_pagecount_lines(spark: SparkSession, storage_root: str) -> DataFrame:

@@ -37,6 +37,7 @@ from ..sinks.writers import (
 from ..sources.text_tables import tsv_long_form
 from . import archives, artworks, catalog, engagement, links
 from .responses import build_raw_response_archive
+from .snapshot_files import store_link_snapshot_files
 
 DAY_PARTS = ("year", "month", "day")
 
@@ -261,6 +262,17 @@ def publish_pageviews(spark: SparkSession, root: str, out: str) -> None:
     archives.build_pageview_copy_plan(heads, stored).write.mode("overwrite").parquet(f"{out}/to_copy")
 
 
+def publish_pagecounts(spark: SparkSession, root: str, out: str) -> None:
+    """Page counts of the chosen part files by language and month, rejected
+    lines quarantined with file and reason, and the chosen files that have no
+    landed lines."""
+    lines = read_table(spark, root, "pagecount_lines")
+    parts = archives.pagecount_parts(spark, root)
+    write_partitioned(archives.build_pagecount_ingest(lines, parts), f"{out}/pagecounts", ("lang", "month"))
+    write_partitioned(archives.build_pagecount_rejects(lines, parts), f"{out}/rejected", ("lang", "month"))
+    archives.build_pagecount_missing(lines, parts).write.mode("overwrite").parquet(f"{out}/missing")
+
+
 def publish_raw_archive(spark: SparkSession, root: str, out: str) -> None:
     """Every ok response as a gzip JSON line, by endpoint and archive day."""
     write_raw_json(build_raw_response_archive(responses(spark, root)), out, ("endpoint", "archive_day"))
@@ -281,19 +293,6 @@ def publish_link_history(spark: SparkSession, root: str, out: str) -> None:
     store_link_history(links.revisions(spark, root), out)
 
 
-def store_link_snapshots(revs: DataFrame, out: str) -> None:
-    """Gzip link files per dump file and snapshot date, then their statistics
-    (links, active links and pages per file and date)."""
-    files = revs.select("wiki", "revision_id", "source_file").dropDuplicates(["wiki", "revision_id"])
-    snaps = links.build_yearly_link_snapshots(revs).join(files, ["wiki", "revision_id"])
-    stats = snaps.groupBy("source_file", "snapshot_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("links"),
-        F.count_if("is_active").cast("bigint").alias("active_links"),
-        F.count_distinct("page_id").cast("bigint").alias("pages"),
-    )
-    write_features_and_stats(snaps, stats, f"{out}/snapshots", f"{out}/snapshot_stats",
-                             ("source_file", "snapshot_date"))
-
-
 def publish_link_snapshots(spark: SparkSession, root: str, out: str) -> None:
-    store_link_snapshots(links.revisions(spark, root), out)
+    """Link files and statistics files per dump file and snapshot date, under fixed names."""
+    store_link_snapshot_files(links.revisions(spark, root), f"{out}/snapshots", f"{out}/snapshot_stats")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 TSV_NULL = "\\N"
 
 # A non-negative decimal integer, the only accepted form of a traffic count.
-COUNT_PATTERN = r"^[0-9]+$"
+COUNT_PATTERN = r"\A[0-9]+\z"
 
 # An integer or decimal number, optionally signed, as TSV numbers are written.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -127,7 +127,18 @@ def tsv_long_form(tsv: DataFrame) -> DataFrame:
     )
 
 
-def tsv_wide(long: DataFrame, fields: list[str]) -> DataFrame:
-    """Pivot named fields of a long-form dataset back to columns per line."""
-    aggs = [F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]
-    return long.groupBy("dataset", "drop_date", "line_no").agg(*aggs)
+def latest_tsv_records(tsv: DataFrame, dataset: str, key: str, fields: list[str]) -> DataFrame:
+    """The records of a dataset's latest drop: ``key`` and ``fields`` as text.
+
+    Of lines with the same key the last one counts. Nulls, short lines and
+    headers are read as in ``tsv_long_form``, but each line stays one row.
+    """
+    lines = tsv.filter(F.col("dataset") == dataset)
+    latest = lines.agg(F.max("drop_date").alias("drop_date"))
+    values, names = F.split("line", "\t", -1), F.col("names")
+    rows = lines.filter(F.col("line_no") > 0).join(F.broadcast(latest), "drop_date").join(
+        F.broadcast(tsv_headers(lines)), ["dataset", "drop_date"]
+    )
+    columns = {f: F.nullif(F.try_element_at(values, F.nullif(F.array_position(names, f), F.lit(0)).cast("int")), F.lit(TSV_NULL)) for f in (key, *fields)}
+    records = rows.select("line_no", *[value.alias(name) for name, value in columns.items()]).filter(F.col(key).isNotNull())
+    return records.groupBy(key).agg(F.max_by(F.struct(*fields), "line_no").alias("r")).select(key, "r.*")

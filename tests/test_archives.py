@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from medialoom.operators.html import drop_navigation, extract_hrefs
+from medialoom.plans import archives
 from medialoom.plans.archives import build_pageview_copy_plan, expand_byte_ranges
 from medialoom.sources.text_tables import parse_part_index, parse_traffic_lines, tsv_long_form
 
@@ -91,30 +92,38 @@ def test_byte_ranges_tile_each_file(spark, sizes, chunk):
         assert all(blocks[k][1] + blocks[k][2] == blocks[k + 1][1] for k in range(len(blocks) - 1))
 
 
-def test_pagecounts_of_chosen_parts_round_trip(spark, scratch):
+def test_pagecounts_of_chosen_parts(spark, scratch):
     import gzip
     import os
 
-    from medialoom.plans.archives import build_ingest_pagecounts, landed_pagecount_lines
-
     # Made-up part choices and hourly pagecount files.
+    name = "pagecounts-20080501-000000.gz"
     parts = spark.createDataFrame(
-        [("2008-05", "en", "pagecounts-20080501-000000.gz"), ("2008-05", "it", "pagecounts-20080501-000000.gz")],
+        [("2008-05", "en", name), ("2008-05", "it", name), ("2008-05", "en", "pagecounts-extra.gz"), ("2008-06", "en", name)],
         "month string, lang string, file string",
     )
     files = {
-        "en/2008-05/pagecounts-20080501-000000.gz": ["en Main_Page 42 5000", "en Bad_Line x 1", "en Extra 1 2 3"],
-        "it/2008-05/pagecounts-20080501-000000.gz": ["it Pagina 7 100"],
-        "de/2008-05/pagecounts-20080501-000000.gz": ["de Seite 9 90"],  # landed but not chosen
+        f"en/2008-05/{name}": ["en Main_Page 42 5000", "en Main_Page 42 5000", "en Bad_Line x 1", "en Extra 1 2 3", "en  Gap 1 2",
+                               "de %41+b 007 9223372036854775807", "en Big 1 9223372036854775808", "en Minus -1 2", 'en "Quote 1 2'],
+        f"it/2008-05/{name}": ["en Main_Page 42 5000"],
+        f"de/2008-05/{name}": ["de Seite 9 90"],  # landed but not chosen
+        "en/2008-05/pagecounts-extra.gz": ["en - 1 1"],
     }
     for rel, lines in files.items():
         path = f"{scratch}/pagecounts-raw-sorted/{rel}"
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with gzip.open(path, "wt") as h:
             h.write("\n".join(lines) + "\n")
-    got = build_ingest_pagecounts(landed_pagecount_lines(spark, scratch), parts).collect()
-    assert sorted((r["lang"], r["month"], r["project"], r["title"], r["views"], r["bytes"]) for r in got) == [
-        ("en", "2008-05", "en", "Main_Page", 42, 5000),
-        ("it", "2008-05", "it", "Pagina", 7, 100),
-    ]
-    assert {r["hour"] for r in got} == {dt.datetime(2008, 5, 1, 0, 0)}
+    landed = archives.landed_pagecount_lines(spark, scratch)
+    hour = dt.datetime(2008, 5, 1)
+    assert {tuple(r) for r in archives.build_pagecount_ingest(landed, parts).collect()} == {
+        ("en", "2008-05", name, hour, "en", "Main_Page", 42, 5000, 2),
+        ("en", "2008-05", name, hour, "de", "%41+b", 7, 2**63 - 1, 1),
+        ("en", "2008-05", name, hour, "en", '"Quote', 1, 2, 1),
+        ("it", "2008-05", name, hour, "en", "Main_Page", 42, 5000, 1),
+        ("en", "2008-05", "pagecounts-extra.gz", None, "en", "-", 1, 1, 1),
+    }
+    rejected = {(r.line, r.reason) for r in archives.build_pagecount_rejects(landed, parts).collect()}
+    assert rejected == {("en Bad_Line x 1", "bad_views"), ("en Extra 1 2 3", "field_count"), ("en  Gap 1 2", "field_count"),
+                        ("en Big 1 9223372036854775808", "bad_bytes"), ("en Minus -1 2", "bad_views")}
+    assert [tuple(r)[:3] for r in archives.build_pagecount_missing(landed, parts).collect()] == [("en", "2008-06", name)]

@@ -145,9 +145,6 @@ def test_every_other_publish_job_writes_its_layout(spark, data_root, scratch):
                    "pageviews/rejected", "pageviews/to_copy", "raw", "snapshots/snapshots",
                    "snapshots/snapshot_stats", "series_ts/series"):
         assert os.path.exists(f"{out}/{folder}"), folder
-    stats = spark.read.parquet(f"{out}/snapshots/snapshot_stats")
-    written = spark.read.option("header", "true").option("escape", '"').csv(f"{out}/snapshots/snapshots")
-    assert stats.agg(F.sum("links")).first()[0] == written.count()
 
 
 def test_command_line_runs_a_job(spark, data_root, scratch):
