@@ -2,8 +2,8 @@
 
 The benchmark's windows of words are hashed into a set that every task receives. One pass over the
 documents looks up each window of their words, checks the hits word by word, and marks the words
-that they cover. The set goes out in blocks of bounded size; a benchmark beyond one block only adds
-passes within the same tasks, so documents are never shuffled.
+that they cover. The set goes out in blocks of bounded size; a benchmark beyond one block adds a pass over
+the documents for each, but these are never shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..lake import read_table
-from .tasks import flat_map_rows, map_rows, stored
+from .tasks import flat_map_rows, keeps_columns, map_rows, stored
 from .words import FOLD_PUNCTUATION, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
@@ -29,9 +29,9 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 class WindowSet:
-    """Benchmark windows by length, each with its words and item."""
+    """Distinct benchmark windows by length, each with its words and the items that have it."""
 
-    def __init__(self, items: list[str], windows: list[list[int]]):
+    def __init__(self, items: list[list[str]], windows: list[list[int]]):
         self.by_length = {}
         for length in sorted({len(w) for w in windows}):
             chosen = [k for k, w in enumerate(windows) if len(w) == length]
@@ -42,8 +42,8 @@ class WindowSet:
             quick[hashes & np.uint64(len(quick) - 1)] = True
             self.by_length[length] = quick, hashes[order], words[order], [items[chosen[k]] for k in order]
 
-    def find(self, words: np.ndarray) -> Iterator[tuple[int, int, str]]:
-        """(first word, length, item) of every occurrence of a window."""
+    def find(self, words: np.ndarray) -> Iterator[tuple[int, int, list[str]]]:
+        """(first word, length, items) of every occurrence of a window."""
         for length, (quick, hashes, known, items) in self.by_length.items():
             if len(words) < length:
                 continue
@@ -69,22 +69,24 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = WINDO
     """
     spark = documents.sparkSession
     named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text")
-    windows = stored(flat_map_rows(named, lambda item, text: _windows(item, text, size), "item string, words array<long>").distinct())
+    windows = stored(flat_map_rows(named, lambda item, text: _windows(item, text, size), "item string, words array<long>").groupBy("words").agg(F.collect_set("item").alias("items")))
     blocks = max(1, -(-windows.count() // block))
     none = {"n_words": "int", "hits": "array<struct<at:int,length:int>>", "items": "array<string>"}
     found = documents.select("*", *(F.expr(f"cast({'array()' if 'array' in kind else 0} as {kind})").alias(name) for name, kind in none.items()))
     place = documents.columns.index("text")
     for k in range(blocks):
-        rows = windows.filter(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == k).collect()
-        known = spark.sparkContext.broadcast(WindowSet([r.item for r in rows], [r.words for r in rows]))
+        rows = windows.filter(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k).collect()
+        known = spark.sparkContext.broadcast(WindowSet([r["items"] for r in rows], [r.words for r in rows]))
 
         def scan(*row, known=known):
             words = word_hashes(row[place], FOLD_PUNCTUATION)
             new = list(known.value.find(words))
             hits = [*row[-2], *({"at": at, "length": length} for at, length, _ in new)]
-            return *row[:-3], len(words), hits, sorted({*row[-1], *(item for *_, item in new)})
+            return *row[:-3], len(words), hits, sorted({*row[-1], *(item for *_, items in new for item in items)})
 
         found = map_rows(found, scan, found.schema)
+        if k < blocks - 1:
+            found = stored(found)  # so that no task holds more than one block
     return found
 
 
@@ -114,10 +116,12 @@ def cut_words(text: str, covered: set[int]) -> str:
     return "".join(kept) + text[at:]
 
 
+@keeps_columns
 def decontaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The documents that aren't contaminated, without the few benchmark passages they hold.
 
-    The columns stay as they are; n_chars, where it exists, follows the text.
+    The columns stay as they are, whatever their names; n_chars, where it exists, follows the text.
+    Null and wordless texts stay, and of repeated rows each is judged.
     """
     place = documents.columns.index("text")
     found = benchmark_hits(documents, benchmark, size)

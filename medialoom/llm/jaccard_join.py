@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..lake import read_table
 from ..operators.graph import component_labels
-from .tasks import map_rows, probable, stored
+from .tasks import keeps_columns, map_rows, probable, stored, without
 from .words import SHINGLE_WORDS, mix, shingle_set
 
 PERCENT = 75
@@ -202,6 +202,19 @@ def similar_documents(documents: DataFrame, size: int = SHINGLE_WORDS, percent:
     )
 
 
+@keeps_columns
+def without_near_copies(documents: DataFrame) -> DataFrame:
+    """One row of each group of linked documents, and all rows that are linked with nothing.
+
+    Each row is a document of its own, also if rows share a doc_id or have none; of repeated rows one
+    stays. It is the first row of the group in the order of the table's files. Null and wordless
+    texts all stay.
+    """
+    rows = documents.withColumn("row", F.monotonically_increasing_id())
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "text"))
+    return without(rows, groups.filter("component_id != doc_id").select(F.col("doc_id").alias("row")), "row").drop("row")
+
+
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-copy documents in the documents table."""
     return similar_documents(read_table(spark, root, "documents"))

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +37,20 @@ SPECIAL = "<|endoftext|>"
 class Tokenizer:
     """A byte-pair vocabulary, sent to the tasks and made ready once in each process."""
 
-    def __init__(self, lines: bytes):
-        self.lines, self.encoding = lines, None
+    def __init__(self, lines: bytes, model: str):
+        self.lines, self.model, self.encoding = lines, model, None
 
     @classmethod
     def from_file(cls, path: str | None = None) -> Tokenizer:
-        """Reads a rank file; by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR."""
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-            return cls(file.read())
+        """Reads a rank file and the JSON file of the same name beside it.
+
+        By default these are byte_bpe_50k.tiktoken and .json in the folder TOKENIZER_DIR.
+        """
+        ranks = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        return cls(ranks.read_bytes(), ranks.with_suffix(".json").read_text("utf-8"))
 
     def __reduce__(self):
-        return Tokenizer, (self.lines,)
+        return Tokenizer, (self.lines, self.model)
 
     def __call__(self, text: str | None) -> list[int]:
         if self.encoding is None:
@@ -54,7 +58,12 @@ class Tokenizer:
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.lines.splitlines())}
             self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-        return self.encoding.encode(text or "", allowed_special="all")
+        try:
+            return self.encoding.encode(text or "", allowed_special="all")
+        except ValueError:  # a run of about a million blanks; the slower library has no such limit
+            from tokenizers import Tokenizer as Model
+
+            return Model.from_str(self.model).encode(text, add_special_tokens=False).ids
 
 
 def cut(tokens: int, size: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:

@@ -10,6 +10,7 @@ above a threshold are disclosed terms and are masked wherever they stand in a te
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -17,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..lake import read_table
-from .spans import Span, before_sign, digest, joined
-from .tasks import flat_map_rows, improbable, map_rows, probable, stored, without
+from .spans import Span, digest, joined
+from .tasks import flat_map_rows, improbable, keeps_columns, map_rows, probable, stored, without
 
 KINDS = ("email", "ip", "card", "phone", "term")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Characters before the sign of an address.
+NAME = string.ascii_letters + string.digits + "._%+-"
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
@@ -40,9 +43,25 @@ def luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def emails(text: str) -> Iterator[re.Match]:
+    """The matches of EMAIL as finditer gives them, in a time that grows with the text alone.
+
+    Only the characters before a sign can begin an address, so no other start is tried.
+    """
+    free, sign = 0, text.find("@")
+    while sign >= 0:
+        name = text[free:sign]
+        start = free + len(name.rstrip(NAME))
+        match = EMAIL.match(text, start) if start < sign else None
+        if match:
+            yield match
+        free = match.end() if match else sign + 1
+        sign = text.find("@", free)
+
+
 def personal_spans(text: str) -> list[Span]:
     """Spans of the first four kinds; a match that fails its check is dropped, not tried again."""
-    found = [(m.start(), 0, m.end()) for m in before_sign(EMAIL, "@", text)]
+    found = [(m.start(), 0, m.end()) for m in emails(text)]
     for m in ADDRESS.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end()))
@@ -139,11 +158,13 @@ def with_spans(documents: DataFrame, threshold: float = DISCLOSED) -> DataFrame:
     return map_rows(clear.unionByName(joined_terms), search, schema)
 
 
+@keeps_columns
 def masked(documents: DataFrame, threshold: float = DISCLOSED) -> DataFrame:
     """The documents with each personal span replaced by its kind, such as [email].
 
-    Overlapping spans are replaced together, by the kind of the first. Columns stay as they are;
-    n_chars, where it exists, follows the text.
+    Overlapping spans are replaced together, by the kind of the first. Columns stay as they are,
+    whatever their names; n_chars, where it exists, follows the text. Null texts stay null, and of
+    repeated rows each is masked.
     """
     place = documents.columns.index("text")
 

@@ -3,26 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 Span = tuple[int, int, int]  # start, place of the kind in its list, end
 
 
-def before_sign(pattern: re.Pattern, sign: str, text: str) -> Iterator[re.Match]:
-    """The matches of a pattern that always holds `sign` and never a space, as finditer gives them.
-
-    Starting at the word that holds the next sign avoids trying every other word.
-    """
-    at = 0
-    while (found := text.find(sign, at)) >= 0:
-        match = pattern.search(text, max(at, text.rfind(" ", at, found) + 1))
-        if not match:
-            return
-        yield match
-        at = match.end()
-
-
 def joined(spans: Iterable[Span], kinds: tuple[str, ...]) -> str:
     """kind:start:end of each span by start, then kind, joined by commas."""
     return ",".join(f"{kinds[kind]}:{start}:{end}" for start, kind, end in sorted(spans))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +42,21 @@ def flat_map_rows(rows: DataFrame, function: Callable, schema: str | StructType)
     return rows.mapInArrow(run, out)
 
 
+def keeps_columns(step: Callable) -> Callable:
+    """Lets `step(documents, ...)`, which returns documents, add columns of any name on its way.
+
+    Columns that it has no use for are numbered meanwhile, so their names cannot clash.
+    """
+
+    @wraps(step)
+    def run(documents: DataFrame, *others, **options) -> DataFrame:
+        given = {c: f"given {k}" for k, c in enumerate(documents.columns) if c not in ("doc_id", "text", "n_chars")}
+        made = step(documents.withColumnsRenamed(given), *others, **options)
+        return made.withColumnsRenamed({number: name for name, number in given.items()})
+
+    return run
+
+
 #: Spark's setting to delete a query's shuffle files when the query ends.
 RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -147,8 +147,8 @@ def test_disclosing_words_far_from_the_value(spark):
 
 
 def test_email_search_equals_plain_search():
-    text = "a@b a@b.c,x@@y.z \nfoo@bar.com@baz.org @ q.w+e@r-t.y. u@i.o\nv@n.m"
-    assert [m[0] for m in personal_data.before_sign(personal_data.EMAIL, "@", text)] == [m[0] for m in personal_data.EMAIL.finditer(text)]
+    text = "a@b a@b.c,x@@y.z \nfoo@bar.com@baz.org @ q.w+e@r-t.y. u@i.o\nv@n.m a@b.c_d@e.f.%g@h.i @j.k"
+    assert [m[0] for m in personal_data.emails(text)] == [m[0] for m in personal_data.EMAIL.finditer(text)]
 
 
 def test_repeated_passages_keep_the_first(spark):
