@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from medialoom.lake import read_table
 from medialoom.llm.decontamination import decontaminated
-from medialoom.llm.jaccard_join import similar_documents
+from medialoom.llm.jaccard_join import without_near_copies
 from medialoom.llm.packing import Tokenizer, pack_documents
 from medialoom.llm.personal_data import masked
-from medialoom.llm.tasks import without
 from medialoom.llm.toxicity import without_toxic
 from medialoom.session import ensure_checkpoint_dir
 
@@ -29,9 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of lowest id of each group of linked documents."""
-    copies = similar_documents(docs).filter("component_id != doc_id").select("doc_id")
-    return without(docs, copies, "doc_id")
+    """One document of each group of linked documents."""
+    return without_near_copies(docs)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
