@@ -184,13 +184,19 @@ def daily_stats_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_latest_artwork_metadata(log: DataFrame) -> DataFrame:
-    """Latest metadata record per artwork over all metadata responses."""
+    """Latest metadata record per artwork over all metadata responses.
+
+    Records are counted by themselves: a distinct count beside the latest
+    record would send the descriptions of all records through the shuffle.
+    """
     el = metadata_elements(log).filter(F.col("deviationid").isNotNull())
+    counts = el.select("deviationid", "response_id", "pos").distinct().groupBy("deviationid").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_records")
+    )
     return latest_by(
         el, ["deviationid"], ["fetched_at", "response_id", "pos"],
         ["fetched_at", "md_title", "description", "license", "tags", "stats.views", "stats.favourites"],
-        extra_aggs=[F.count_distinct("response_id", "pos").cast("bigint").alias("n_records")],
-    ).select(
+    ).join(counts, "deviationid").select(
         "deviationid", "fetched_at", F.col("md_title").alias("title"), "description", "license", "tags",
         "views", "favourites", "n_records",
     )

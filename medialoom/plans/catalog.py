@@ -9,6 +9,8 @@ title's pages never need more than one task's memory beyond its own episodes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,24 +61,32 @@ def seed_ids(seeds: DataFrame, seed_list: str) -> DataFrame:
     )
 
 
-def latest_documents(log: DataFrame, endpoint: str, ok_only: bool = True) -> DataFrame:
-    """Latest response per title id (fetched_at, response_id) with its status."""
+def latest_documents(
+    log: DataFrame, endpoint: str, wanted: DataFrame | None = None, ok_only: bool = True,
+    values: Sequence[str] = ("run_id", "body", "status", "fetched_at", "response_id"),
+) -> DataFrame:
+    """Latest response per title id (fetched_at, response_id) with its status.
+
+    Titles outside ``wanted`` are dropped before anything is grouped, so their
+    bodies don't travel; nor do those of all titles if ``values`` has no body.
+    """
     r = log.filter(F.col("endpoint") == endpoint).select(
         F.col("scope").try_cast("bigint").alias("id"), "run_id", "fetched_at", "response_id", "body",
         response_status().alias("status"),
     ).filter(F.col("id").isNotNull())
     if ok_only:
         r = r.filter(F.col("status") == "ok")
-    return latest_by(r, ["id"], ["fetched_at", "response_id"], ["run_id", "body", "status", "fetched_at", "response_id"])
+    if wanted is not None:
+        r = r.join(wanted, "id", "left_semi")
+    return latest_by(r, ["id"], ["fetched_at", "response_id"], values)
 
 
 # ---------------------------------------------------------------------------
 # Movies
 
 def _movie_docs(log: DataFrame, seeds: DataFrame) -> DataFrame:
-    docs = latest_documents(log, "movie")
-    seeded = docs.join(seed_ids(seeds, "movies"), "id", "left_semi")
-    return seeded.join(run_times(log), "run_id").select(
+    docs = latest_documents(log, "movie", seed_ids(seeds, "movies"))
+    return docs.join(run_times(log), "run_id").select(
         "id", "run_id", "run_ts", F.from_json("body", schemas.MOVIE)["data"].alias("d")
     )
 
@@ -196,23 +206,26 @@ def series_image_counts(spark: SparkSession, root: str) -> DataFrame:
     return build_series_image_counts(responses(spark, root))
 
 
-def _episode_pages(log: DataFrame) -> DataFrame:
-    """Counted episode pages: the latest ok response per (run, series, page),
-    and none at all when page 1 never succeeded (the crawl ends there)."""
+def _episode_pages(log: DataFrame, value: Column) -> DataFrame:
+    """Counted episode pages: ``value`` of the latest ok response per (run,
+    series, page), taken from ``doc`` before anything is grouped."""
     ep = log.filter((F.col("endpoint") == "episodes") & (response_status() == "ok")).select(
         "run_id", F.col("scope").try_cast("bigint").alias("id"), "page", "seq", "response_id",
         F.from_json("body", schemas.EPISODES).alias("doc"),
-    ).filter(F.col("id").isNotNull() & F.col("page").isNotNull())
-    latest = latest_by(ep, ["run_id", "id", "page"], ["seq", "response_id"], ["doc"])
-    first_ok = latest.filter(F.col("page") == 1).select("run_id", "id")
-    return latest.join(first_ok, ["run_id", "id"], "left_semi")
+    ).filter(F.col("id").isNotNull() & F.col("page").isNotNull()).withColumn("value", value).drop("doc")
+    return latest_by(ep, ["run_id", "id", "page"], ["seq", "response_id"], ["value"])
+
+
+def _first_page_succeeded() -> Column:
+    """A crawl ends at page 1 if that never succeeds; later pages then count for nothing."""
+    return F.max(F.col("page") == 1).alias("first_page")
 
 
 def build_episode_counts(log: DataFrame) -> DataFrame:
-    pages = _episode_pages(log)
+    pages = _episode_pages(log, F.coalesce(F.size("doc.data"), F.lit(0)))
     sums = pages.groupBy("run_id", "id").agg(
-        F.sum(F.coalesce(F.size("doc.data"), F.lit(0))).cast("bigint").alias("num_episodes")
-    )
+        F.sum("value").cast("bigint").alias("num_episodes"), _first_page_succeeded()
+    ).filter("first_page").drop("first_page")
     return _series_runs(log).join(sums, ["run_id", "id"], "left").select(
         "run_id", "id", F.coalesce("num_episodes", F.lit(0)).cast("bigint").alias("num_episodes")
     )
@@ -224,10 +237,11 @@ def episode_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_episode_documents(log: DataFrame) -> DataFrame:
-    pages = _episode_pages(log).filter(F.size("doc.data") > 0)
+    pages = _episode_pages(log, F.col("doc.data"))
+    filled = F.when(F.size("value") > 0, F.struct("page", F.col("value").alias("data")))
     docs = pages.groupBy("run_id", "id").agg(
-        F.array_sort(F.collect_list(F.struct("page", F.col("doc.data").alias("data")))).alias("p")
-    )
+        F.array_sort(F.collect_list(filled)).alias("p"), _first_page_succeeded()
+    ).filter("first_page and size(p) > 0")
     return docs.select("run_id", "id", F.flatten("p.data").alias("episodes")).select(
         "run_id", "id", F.size("episodes").cast("bigint").alias("n_episodes"),
         F.transform("episodes", raw_supplementary).alias("episodes"),
@@ -269,7 +283,7 @@ def episode_page_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _series_docs(log: DataFrame, seeds: DataFrame) -> DataFrame:
-    docs = latest_documents(log, "series").join(seed_ids(seeds, "series"), "id", "left_semi")
+    docs = latest_documents(log, "series", seed_ids(seeds, "series"))
     return docs.join(run_times(log), "run_id").select(
         "id", "run_id", "run_ts", F.from_json("body", schemas.SERIES)["data"].alias("d")
     )
@@ -348,7 +362,7 @@ def build_catalog_coverage(seeds: DataFrame, log: DataFrame) -> DataFrame:
     parts = []
     for seed_list, endpoint in (("movies", "movie"), ("series", "series")):
         ids = seed_ids(seeds, seed_list)
-        latest = latest_documents(log, endpoint, ok_only=False).select("id", "status")
+        latest = latest_documents(log, endpoint, ids, ok_only=False, values=["status"])
         outcome = ids.join(latest, "id", "left").select(
             F.lit(seed_list).alias("seed_list"), F.coalesce("status", F.lit("never")).alias("outcome")
         )

@@ -20,6 +20,7 @@ from ..lake import read_table
 from ..operators.graph import connected_components, pagerank
 from ..operators.ordering import top_n
 from ..operators.wikitext import LINK_FIELDS, explode_links, headings, link_counts
+from ..session import ensure_checkpoint_dir
 
 REVISION_COLUMNS = [
     "wiki", "page_id", "page_title", "revision_id", "revision_parent_id", "revision_timestamp",
@@ -176,8 +177,9 @@ GRAPH = ["wiki", "snapshot_date"]
 def snapshot_graph(revs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of every snapshot: pages present, distinct active links
     resolved to every page whose normalized title equals the link."""
-    # Pages x dates: reused by the nodes, the titles and the snapshot links.
-    as_of = build_revisions_as_of(revs).persist()
+    # Pages x dates: stored once for the nodes, the titles and the snapshot links.
+    ensure_checkpoint_dir(revs.sparkSession)
+    as_of = build_revisions_as_of(revs).checkpoint()
     snaps = build_yearly_link_snapshots(revs, as_of)
     nodes = as_of.select(*GRAPH, "page_id")
     titles = as_of.select(*GRAPH, F.col("page_id").alias("dst"), normalize_title("page_title").alias("_t"))
