@@ -1,10 +1,11 @@
-"""The fields of JSON documents of unknown shape."""
+"""The fields of JSON documents of unknown shape, and what changed in them."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 FIELDS = "array<struct<path:string, type:string, n:bigint>>"
+DIGESTS = "array<struct<key:string, digest:binary>>"
 _TYPES = {list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
 
@@ -42,16 +44,58 @@ def json_fields(body: str) -> list[dict]:
     return [{"path": path.encode("utf-8", "replace").decode(), "type": kind, "n": n} for (path, kind), n in found.items()]
 
 
-def with_json_fields(documents: DataFrame, body: str = "body") -> DataFrame:
-    """The documents with ``fields`` (see ``json_fields``) instead of their
-    body, which must hold a JSON object."""
+def _number(text: str) -> dict:
+    """A number by its value: 1, 1.0 and 10e-1 are the same."""
+    mantissa, _, exponent = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    digits = (whole + fraction).lstrip("0")
+    short = digits.rstrip("0")
+    if not short:
+        return {"n": "0"}
+    sign = "-" if text.startswith("-") else ""
+    return {"n": f"{sign}{short}e{int(exponent or 0) - len(fraction) + len(digits) - len(short)}"}
+
+
+# Keys get a prefix, so no object looks like a number.
+_by_value = json.JSONDecoder(
+    object_pairs_hook=lambda pairs: {f"k{key}": value for key, value in pairs}, parse_int=_number, parse_float=_number
+)
+
+
+def json_digests(body: str, field: str) -> list[dict] | None:
+    """The keys of the object in ``field`` of a document, each with a digest of its value.
+
+    Equal JSON values have equal digests: blanks, escapes, the order of keys and
+    the spelling of numbers make no difference. None if the field holds no object.
+    """
+    data = _by_value.raw_decode(body.lstrip(" \t\r\n"))[0].get(f"k{field}")
+    if not isinstance(data, dict) or "n" in data:
+        return None
+    return [
+        {"key": key[1:].encode("utf-8", "replace").decode(), "digest": hashlib.md5(json.dumps(data[key], sort_keys=True).encode()).digest()}
+        for key in sorted(data)
+    ]
+
+
+def _with_column(documents: DataFrame, body: str, name: str, kind: str, read: Callable[[str], list[dict] | None]) -> DataFrame:
     keep = [c for c in documents.columns if c != body]
-    schema = StructType([documents.schema[c] for c in keep]).add("fields", _parse_datatype_string(FIELDS))
+    schema = StructType([documents.schema[c] for c in keep]).add(name, _parse_datatype_string(kind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = to_arrow_type(schema["fields"].dataType)
+        arrow = to_arrow_type(schema[name].dataType)
         for batch in batches:
-            fields = pa.array([json_fields(text.as_py()) for text in batch.column(body)], kind)
-            yield batch.drop_columns(body).append_column("fields", fields)
+            yield batch.drop_columns(body).append_column(name, pa.array([read(text.as_py()) for text in batch.column(body)], arrow))
 
     return documents.mapInArrow(run, schema)
+
+
+def with_json_fields(documents: DataFrame, body: str = "body") -> DataFrame:
+    """The documents with ``fields`` (see ``json_fields``) instead of their
+    body, which must hold a JSON object."""
+    return _with_column(documents, body, "fields", FIELDS, json_fields)
+
+
+def with_json_digests(documents: DataFrame, field: str, body: str = "body") -> DataFrame:
+    """The documents with ``digests`` (see ``json_digests``) instead of their
+    body, which must hold a JSON object."""
+    return _with_column(documents, body, "digests", DIGESTS, lambda text: json_digests(text, field))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -20,6 +20,7 @@ from ..functions.responses import response_status
 from ..functions.text import raw_supplementary, replace_prefix
 from ..functions.time import parse_timestamp
 from ..lake import read_table, responses
+from ..operators.json_fields import with_json_digests
 from ..operators.ordering import latest_by, number_within
 from .artworks import run_times
 
@@ -210,10 +211,10 @@ def _episode_pages(log: DataFrame, value: Column) -> DataFrame:
     """Counted episode pages: ``value`` of the latest ok response per (run,
     series, page), taken from ``doc`` before anything is grouped."""
     ep = log.filter((F.col("endpoint") == "episodes") & (response_status() == "ok")).select(
-        "run_id", F.col("scope").try_cast("bigint").alias("id"), "page", "seq", "response_id",
+        "run_id", F.col("scope").try_cast("bigint").alias("id"), "page", "seq", "response_id", "fetched_at",
         F.from_json("body", schemas.EPISODES).alias("doc"),
     ).filter(F.col("id").isNotNull() & F.col("page").isNotNull()).withColumn("value", value).drop("doc")
-    return latest_by(ep, ["run_id", "id", "page"], ["seq", "response_id"], ["value"])
+    return latest_by(ep, ["run_id", "id", "page"], ["seq", "response_id"], ["response_id", "value"])
 
 
 def _first_page_succeeded() -> Column:
@@ -253,6 +254,73 @@ def episode_documents(spark: SparkSession, root: str) -> DataFrame:
     return build_episode_documents(responses(spark, root))
 
 
+def _whole_number(text: str) -> Column:
+    return F.when(F.col(text).rlike(r"\A-?[0-9]+\z"), F.col(text).try_cast("bigint"))
+
+
+def build_episode_catalog(log: DataFrame) -> DataFrame:
+    """The latest delivered state of every episode of every series.
+
+    Episodes come from the pages that ``build_episode_counts`` counts, in all
+    runs. A crawl replaces those it delivers and leaves the others, so an
+    interrupted crawl loses none. Elements without an integer id are skipped.
+    """
+    pages = _episode_pages(log, F.struct("fetched_at", F.col("doc.data").alias("data")))
+    whole = pages.groupBy("run_id", "id").agg(_first_page_succeeded()).filter("first_page").join(_series_runs(log), ["run_id", "id"], "left_semi")
+    elements = pages.join(whole, ["run_id", "id"], "left_semi").select(
+        "run_id", F.col("id").alias("series_id"), "response_id", "value.fetched_at", F.posexplode("value.data").alias("pos", "element")
+    ).filter(F.col("element").startswith("{"))
+    episodes = elements.withColumn("e", F.from_json("element", schemas.EPISODE)).select(
+        "run_id", "series_id", "fetched_at", "response_id", "pos", _whole_number("e.id").alias("id"),
+        *[_whole_number(f"e.{c}").alias(c) for c in ("airedSeason", "airedEpisodeNumber")], "e.episodeName",
+        F.when(F.col("e.firstAired").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("e.firstAired").try_cast("date")).alias("firstAired"),
+        "e.overview",
+    ).filter(F.col("id").isNotNull())
+    fields = ["airedSeason", "airedEpisodeNumber", "episodeName", "firstAired", "overview"]
+    # Per run first, so that runs are counted without carrying texts through a distinct count.
+    order = ["fetched_at", "response_id", "pos"]
+    per_run = latest_by(episodes, ["series_id", "id", "run_id"], order, [*order, *fields])
+    return latest_by(
+        per_run, ["series_id", "id"], order, [*fields, F.col("fetched_at").alias("last_seen")], [F.count(F.lit(1)).alias("runs")]
+    ).select("series_id", "id", *fields, "runs", "last_seen")
+
+
+def episode_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per episode of every crawled series."""
+    return build_episode_catalog(responses(spark, root))
+
+
+def build_catalog_history(log: DataFrame) -> DataFrame:
+    """Every version of each movie and series document, and what changed in it.
+
+    Documents are compared by digests of their top-level fields, so bodies are
+    read once and never shuffled. A title has one document per crawl; its few
+    digests are put in order of time.
+    """
+    docs = log.filter(F.col("endpoint").isin("movie", "series") & (response_status() == "ok")).select(
+        "endpoint", "scope", "fetched_at", "response_id", "body"
+    )
+    states = with_json_digests(docs, "data").filter(F.col("digests").isNotNull()).dropDuplicates(["response_id"])
+    title = ["endpoint", "scope"]
+    in_time = Window.partitionBy(*title).orderBy("fetched_at", "response_id")
+    before = F.lag("digests").over(in_time)
+    turned = states.withColumn("before", before).withColumn("starts", ~F.col("before").eqNullSafe(F.col("digests")))
+    numbered = turned.withColumn("version", F.sum(F.col("starts").cast("int")).over(in_time))
+    changed = F.concat(F.array_except("digests", "before"), F.array_except("before", "digests"))
+    keys = F.array_sort(F.array_distinct(F.transform(changed, lambda c: c["key"])))
+    start = F.struct("response_id", F.col("fetched_at").alias("valid_from"), F.coalesce(keys, F.array().cast("array<string>")).alias("changed"))
+    versions = numbered.groupBy(*title, "version").agg(
+        F.max(F.when(F.col("starts"), start)).alias("v"), F.count(F.lit(1)).alias("responses")
+    )
+    following = F.lead("v.valid_from").over(Window.partitionBy(*title).orderBy("version"))
+    return versions.select(*title, "v.response_id", "v.valid_from", following.alias("valid_to"), "responses", "v.changed")
+
+
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each movie and series document over all crawls."""
+    return build_catalog_history(responses(spark, root))
+
+
 def build_episode_page_gaps(log: DataFrame) -> DataFrame:
     allp = log.filter(F.col("endpoint") == "episodes").select(
         "run_id", F.col("scope").try_cast("bigint").alias("id"), "page", "seq", "response_id",

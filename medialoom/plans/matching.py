@@ -1,5 +1,6 @@
 """Tables matched across sources that name the same things differently:
-catalog movies with title records, and page views with page edits."""
+catalog movies with title records, page views with page edits, and the
+traffic archives of different years."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import normalize_title, percent_decoded
 from ..lake import read_table, responses
 from ..sources.text_tables import COUNT_PATTERN, NUMBER_PATTERN, latest_tsv_records
-from .archives import ingest_pageviews
+from .archives import ingest_pageviews, pagecount_ingest
 from .catalog import build_movie_catalog
 from .links import revisions
 
@@ -86,3 +87,34 @@ def build_page_attention_monthly(views: DataFrame, revs: DataFrame) -> DataFrame
 def page_attention_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly views and edits of every wiki page title."""
     return build_page_attention_monthly(ingest_pageviews(spark, root), revisions(spark, root))
+
+
+def build_view_history(pageviews: DataFrame, pagecounts: DataFrame) -> DataFrame:
+    """Monthly views of every title in one series from both traffic archives.
+
+    A month comes from page views if there are any, else from page counts. A
+    count file chosen for several languages is read once. ``views_per_file``
+    divides by the files landed for the month, so months with few files compare.
+    """
+    row = ["source", "month", "file", "project", "title"]
+    recent = pageviews.select(F.lit("pageviews").alias("source"), "month", F.col("source_file").alias("file"), "project", "title", "views", "n")
+    # One row per file: as small as the file listings.
+    languages = pagecounts.groupBy("month", "file").agg(F.min("lang").alias("lang"))
+    older = pagecounts.join(languages, ["month", "file", "lang"], "left_semi").join(pageviews.select("month").distinct(), "month", "left_anti").select(
+        F.lit("pagecounts").alias("source"), "month", "file", "project", "title", "views", "n"
+    )
+    exact = F.col("views").cast("decimal(38,0)") * F.col("n")
+    spellings = recent.unionByName(older).groupBy(*row).agg(F.sum(exact.cast("decimal(38,0)")).alias("views"))
+    landed = spellings.groupBy("source", "month").agg(F.count_distinct("file").alias("landed"))
+    per_file = spellings.withColumn("title", normalize_title(percent_decoded("title"))).groupBy(*row).agg(F.sum("views").alias("views"))
+    totals = per_file.groupBy("source", "month", "project", "title").agg(
+        F.sum("views").cast("decimal(38,0)").alias("views"), F.count(F.lit(1)).alias("files")
+    )
+    return totals.join(landed, ["source", "month"]).select(
+        "month", "project", "title", "source", "views", "files", (F.col("views").cast("double") / F.col("landed")).alias("views_per_file")
+    )
+
+
+def view_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly views of every title, joined from both traffic archives."""
+    return build_view_history(ingest_pageviews(spark, root), pagecount_ingest(spark, root))

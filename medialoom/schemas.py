@@ -53,6 +53,12 @@ IMAGES = "struct<data:map<string,bigint>>"
 
 EPISODES = "struct<links:struct<last:bigint>, data:array<string>>"
 
+# Integers may be quoted, so all fields are read as text.
+EPISODE = (
+    "struct<id:string, airedSeason:string, airedEpisodeNumber:string, episodeName:string,"
+    " firstAired:string, overview:string>"
+)
+
 DUMP_MANIFEST = (
     "struct<jobs:map<string, struct<status:string,"
     " files:map<string, struct<size:bigint, url:string>>>>>"
