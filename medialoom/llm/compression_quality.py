@@ -24,6 +24,8 @@ CALIBRATED = 8_000
 DICTIONARY_BYTES = 32 << 10
 PIECE_BYTES = 300
 LEVEL = 3
+#: A fit that has not settled after so many steps is an error.
+STEPS = 200
 
 
 def dictionary(excerpts: list[str]) -> bytes:
@@ -66,14 +68,26 @@ def _terms(difference, ratio) -> np.ndarray:
 
 
 def calibrate(difference, ratio, labels) -> np.ndarray:
-    """Weights of a logistic fit of the labels on both measures, by Newton steps with a small penalty."""
+    """Weights of a logistic fit of the labels on both measures, with a small penalty.
+
+    Newton steps are halved until they improve the fit, so it always gets to its single optimum.
+    """
     x, y = _terms(difference, ratio), np.asarray(labels, float)
     weights = np.zeros(x.shape[1])
-    for _ in range(30):
+
+    def loss(at: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, x @ at) - y * (x @ at)) + 0.05 * at @ at
+
+    for _ in range(STEPS):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (p - y) + 0.1 * weights
-        weights = weights - np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(len(weights)), slope)
-    return weights
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(len(weights)), slope)
+        while np.abs(step).max() >= 1e-9 and loss(weights - step) > loss(weights):
+            step = step / 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            return weights
+    raise RuntimeError(f"the fit did not settle within {STEPS} steps")
 
 
 def probability(weights: np.ndarray, difference: float, ratio: float) -> float:
