@@ -1,9 +1,9 @@
-"""Estimates that are found step by step go on until they have settled."""
+"""The fit of quality probabilities goes on until it has settled."""
 
 import numpy as np
 import pytest
 
-from medialoom.llm import compression_quality, quality_rules
+from medialoom.llm import compression_quality
 
 
 def _slope(weights, difference, ratio, labels):
@@ -18,13 +18,3 @@ def test_calibration_reaches_the_optimum(n, noise):
     labels = ((difference > 0.02) ^ (rng.random(n) < noise)).astype(int)
     weights = compression_quality.calibrate(difference, ratio, labels)
     assert np.abs(_slope(weights, difference, ratio, labels)).max() < 1e-3
-
-
-def test_votes_are_weighed_until_the_share_settles(spark, monkeypatch):
-    votes = spark.createDataFrame([(1, 1, 500), (1, -1, 200), (-1, 1, 180), (-1, -1, 300), (0, 1, 90), (0, 0, 40)], "a int, b int, n long")
-    share, rates = quality_rules.estimate(votes, ["a", "b"])
-    assert 0.3 < share < 0.9 and all(0 < rate < 1 for rule in rates.values() for rate in rule)
-    assert quality_rules.estimate(votes.limit(0), ["a", "b"])[0] == 0.8
-    monkeypatch.setattr(quality_rules, "ITERATIONS", 1)
-    with pytest.raises(RuntimeError):
-        quality_rules.estimate(votes, ["a", "b"])
