@@ -56,8 +56,11 @@ def pagerank(
     """
     keys = list(keys)
     n, e = _distinct_graph(nodes, edges, keys, node, src, dst)
-    ranks = _power_iteration(n, e, keys, damping, tol, max_iter, check_every)
-    return ranks.select(*keys, F.col("v").alias(node), F.col("r").alias("rank"))
+    # One number in place of the keys makes every join and shuffle of the iteration smaller.
+    graphs = _checkpoint(n.select(*keys).distinct().withColumn("_graph", F.monotonically_increasing_id()))
+    numbered = [t.join(F.broadcast(graphs), keys).drop(*keys) for t in (n, e)]
+    ranks = _power_iteration(*numbered, ["_graph"], damping, tol, max_iter, check_every)
+    return ranks.join(F.broadcast(graphs), "_graph").select(*keys, F.col("v").alias(node), F.col("r").alias("rank"))
 
 
 def _power_iteration(
@@ -78,15 +81,18 @@ def _power_iteration(
     segment and reused by every step in it; each step adds only the
     partially aggregated contributions per target and the rank vector.
     Lineage is cut every ``check_every`` steps, where the error bound of
-    every graph is also checked.
+    every graph is also checked. What then still changes is mostly the total,
+    which shrinks by the same factor in each step; the sum of all further
+    changes of that kind is added at once.
     """
     out = e.groupBy(*keys, "u").agg(F.count(F.lit(1)).alias("out"))
     sizes = n.groupBy(*keys).agg(F.count(F.lit(1)).alias("N"))
     w = _checkpoint(
         e.join(out, [*keys, "u"]).select(*keys, "u", "v", (1.0 / F.col("out")).alias("w"))
     )
-    info = _checkpoint(n.join(sizes, keys).select(*keys, "v", "N"))
-    x = info.select(*keys, "v", "N", (1.0 / F.col("N")).alias("x"))
+    linking = out.select(*keys, F.col("u").alias("v"), F.lit(True).alias("linking"))
+    info = _checkpoint(n.join(F.broadcast(sizes), keys).join(linking, [*keys, "v"], "left").select(*keys, "v", "N", "linking"))
+    x = info.select(*keys, "v", "N", "linking", (1.0 / F.col("N")).alias("x"))
 
     def step(cur: DataFrame) -> DataFrame:
         src = cur.select(*keys, F.col("v").alias("u"), F.col("x").alias("xu"))
@@ -94,24 +100,29 @@ def _power_iteration(
             F.sum(F.col("xu") * F.col("w")).alias("c")
         )
         return info.join(contrib, [*keys, "v"], "left").select(
-            *keys, "v", "N", ((1.0 - damping) / F.col("N") + damping * F.coalesce("c", F.lit(0.0))).alias("x")
+            *keys, "v", "N", "linking", ((1.0 - damping) / F.col("N") + damping * F.coalesce("c", F.lit(0.0))).alias("x")
         )
 
-    # The step is a contraction by d in L1, so ||x_k - x*|| <= d/(1-d) ||x_k - x_(k-1)||;
-    # x*(v) >= (1-d)/N and sum(x*) >= 1-d, so twice that error times N/(1-d)
-    # caps the relative error of every normalized rank.
-    factor = 2.0 * damping / (1.0 - damping) / (1.0 - damping)
+    # With b = (1-d)/N, let no page change by more than c * b in a step from x. Then x/(1-c) is at
+    # least what a step makes of it, and x/(1+c) at most; steps keep that order, so the fixed point
+    # lies between the two, and normalized ranks are off by a factor of (1+c)/(1-c) at most.
+    change = F.col("x") - F.col("x0")
+    total, passed = F.col("total"), damping * F.coalesce("passed", F.lit(0.0))
     for i in range(1, max_iter + 1):
         if i % check_every == 0 or i == max_iter:
             prev = _checkpoint(x)
             x = _checkpoint(step(prev))
-            bound = (
-                x.join(prev.select(*keys, "v", F.col("x").alias("x0")), [*keys, "v"])
-                .groupBy(*keys).agg((F.sum(F.abs(F.col("x") - F.col("x0"))) * F.first("N")).alias("b"))
-                .agg(F.max("b")).first()[0]
-            )
-            if bound is None or bound * factor < tol:
+            both = x.join(prev.select(*keys, "v", F.col("x").alias("x0")), [*keys, "v"])
+            changes = _checkpoint(both.groupBy(*keys).agg(
+                (F.max(F.abs(change)) * F.first("N")).alias("most"), F.sum(F.abs(change)).alias("size"),
+                F.sum(change).alias("total"), F.sum(F.when(F.col("linking"), change)).alias("passed"),
+            ))
+            most = changes.agg(F.max("most")).first()[0]
+            if most is None or 2.0 * most / (1.0 - damping) < 0.9 * tol:
                 break
+            # Only where nearly all pages change the same way; elsewhere it could enlarge other errors.
+            ahead = F.when(F.abs(total) > 0.9 * F.col("size"), passed / (total - passed)).otherwise(0.0)
+            x = both.join(F.broadcast(changes), keys).select(*keys, "v", "N", "linking", (F.col("x") + ahead * change).alias("x"))
         else:
             x = step(x)
     else:

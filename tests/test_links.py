@@ -199,6 +199,16 @@ def test_pagerank_matches_linear_solve(spark):
             assert abs(mine[v] - r) <= 1e-6 * r
 
 
+def test_pagerank_adds_the_shrinking_total_at_once(spark):
+    ids = list(range(20))  # all link to all, but the last links to none: each step passes on 19/20 of the last change
+    links = [(u, v) for u in ids[:-1] for v in ids if u != v]
+    nodes = spark.createDataFrame([(1, v) for v in ids], "g int, page_id long")
+    edges = spark.createDataFrame([(1, u, v) for u, v in links], "g int, src long, dst long")
+    got = {r["page_id"]: r["rank"] for r in pagerank(nodes, edges, ["g"], max_iter=24).collect()}
+    for v, r in brute_pagerank(ids, links).items():
+        assert abs(got[v] - r) <= 1e-7 * r
+
+
 def test_components_match_union_find(spark):
     nodes, edges, nl, el = _graphs(spark, seed=5)
     got = rows(connected_components(nodes, edges, ["g"]))
