missing_link_suggestions: rows that cannot match are dropped before the shuffle

Symptom: On 0.03 GB of revisions the query shuffled 130 MB and took 17.9 CPU seconds; on a ninth of the rows it was 13 MB and 3.6 seconds.
Evidence: 47 MB were texts of all revisions, though only the current one of each page counts, and 78 MB were runs of words, of which 4 in 100 match a title. Current revisions were worked out again for each use.
Fix: Current revisions are found once and stored. Marks of fixed size tell which texts and which runs can match; only those are shuffled, and the exact joins follow as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 393 -> 284 s, shuffle 1.56 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.55 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 574 -> 93 MB; at 6 GB of input CPU 1860 -> 887 s, shuffle 9.19 -> 1.55 GB, spill 4.17 -> 0.00 GB, read 1.79 -> 3.31 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 1161 -> 411 MB; with hot keys, at 1 GB of input CPU 391 -> 293 s, shuffle 1.54 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.55 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 574 -> 93 MB.

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_title
+from ..llm.tasks import probable
 from ..operators.wikitext import WIKILINK, links_array, without_comments
+from ..session import ensure_checkpoint_dir
 from .links import LAST_SNAPSHOT_YEAR, build_revisions_as_of, revisions
 
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
@@ -35,18 +37,21 @@ def build_missing_link_suggestions(revs: DataFrame, year: int = LAST_SNAPSHOT_YE
     Titles and texts meet as runs of words: for each length that titles of the
     wiki have, a text gives its runs of that length, counted per page before they
     are joined. So a mention is an equal join key, whatever stands between the
-    words, and a frequent word is one row per page.
+    words, and a frequent word is one row per page. Texts of older revisions and
+    most runs that no title has are dropped before any of them is shuffled.
     """
-    as_of = build_revisions_as_of(revs, year, year)
+    # One row per page: stored once for the titles, the current texts and the pages' own titles.
+    ensure_checkpoint_dir(revs.sparkSession)
+    as_of = build_revisions_as_of(revs, year, year).checkpoint()
     titles = as_of.select("wiki", normalize_title("page_title").alias("title")).distinct().withColumn("words", _words(F.col("title"))).filter(
         F.size("words") > 0
     ).select("wiki", "title", F.size("words").alias("size"), F.array_join("words", " ").alias("run"))
     # One row per wiki: a title has at most 255 bytes, so there are few lengths.
     sizes = titles.groupBy("wiki").agg(F.collect_set("size").alias("sizes"))
-    current = revs.select("revision_id", "text").join(as_of.select(*PAGE, "page_title", "revision_id"), "revision_id").filter(F.col("text").isNotNull())
+    current = probable(revs.select("revision_id", "text"), as_of, "revision_id").join(as_of.select(*PAGE, "page_title", "revision_id"), "revision_id").filter(F.col("text").isNotNull())
     texts = current.join(F.broadcast(sizes), "wiki").select(*PAGE, F.explode(_stretches()).alias("words"), "sizes")
     runs = texts.select(*PAGE, "words", F.explode("sizes").alias("size")).select(*PAGE, "size", F.explode(_runs(F.col("words"), F.col("size"))).alias("run"))
-    counted = runs.groupBy(*PAGE, "size", "run").agg(F.count(F.lit(1)).alias("mentions"))
+    counted = probable(runs, titles, "run").groupBy(*PAGE, "size", "run").agg(F.count(F.lit(1)).alias("mentions"))
     named = counted.join(titles, ["wiki", "size", "run"]).select(*PAGE, "title", "mentions")
     linked = current.select(*PAGE, F.explode(links_array(F.col("text"), F.col("page_title"))["link"]).alias("link")).select(*PAGE, normalize_title("link").alias("title"))
     own = as_of.select(*PAGE, normalize_title("page_title").alias("title"))

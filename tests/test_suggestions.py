@@ -51,3 +51,21 @@ def test_equals_a_plain_search(spark, data_root):
             if n:
                 want.add((page.wiki, page.page_id, title, n))
     assert want and got == want
+
+
+def test_older_revisions_are_sorted_out_once(spark, data_root):
+    # Current revisions are found once and stored; the rest of the plan only reads them.
+    found = suggestions.build_missing_link_suggestions(links.revisions(spark, os.path.join(data_root, "sf0.001")))
+    assert "max_by" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_odd_revisions(spark):
+    at = dt.datetime(2019, 1, 1)
+    rows = [
+        ("enwiki", 1, "Old town", 1, None, at, "river"), ("enwiki", 1, "Old town", 1, None, at, "river"), ("enwiki", 2, "River", 2, None, at, "old town"),
+        (None, 3, "Sea", 3, None, at, "river sea"), ("enwiki", None, "Hill", 4, None, at, "river"), ("enwiki", 5, None, 5, None, at, "hill, river"),
+        ("enwiki", 6, "Lake", None, None, at, "river"), ("enwiki", 7, "Wood", 7, None, None, "river"), ("enwiki", 8, "Pond", 8, None, at, ""),
+    ]
+    found = suggestions.build_missing_link_suggestions(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(1, "River", 2), (2, "Old town", 1), (5, "River", 1), (7, "River", 1)]
+    assert suggestions.build_missing_link_suggestions(spark.createDataFrame([], SCHEMA)).isEmpty()
