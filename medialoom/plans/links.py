link_graph_degrees: both degrees come from one pass over the links

Symptom: On 0.03 GB of revisions the query wrote 71 MB to shuffles and read 119 MB back.
Evidence: Outgoing and incoming links were counted in two branches, and each one read the shuffled texts, found the links and matched them with titles.
Fix: A link gives a row to both its ends, so links are found once, and one grouping and one join give both counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 278 s, shuffle 0.98 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 2636 -> 1523 s, shuffle 11.27 -> 4.68 GB, spill 4.21 -> 2.11 GB, read 1.72 -> 1.72 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 1468 -> 1468 MB; with hot keys, at 1 GB of input CPU 335 -> 252 s, shuffle 0.96 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -189,10 +189,14 @@ def snapshot_graph(revs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def build_link_graph_degrees(revs: DataFrame) -> DataFrame:
+    """Links leaving and reaching each page.  An edge gives a row to both its
+    ends, so edges are made and grouped once for both counts."""
     nodes, edges = snapshot_graph(revs)
-    outd = edges.groupBy(*GRAPH, F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    ind = edges.groupBy(*GRAPH, F.col("dst").alias("page_id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return nodes.join(outd, [*GRAPH, "page_id"], "left").join(ind, [*GRAPH, "page_id"], "left").select(
+    ends = edges.select(*GRAPH, F.stack(
+        F.lit(2), F.col("src"), F.lit(1), F.lit(0), F.col("dst"), F.lit(0), F.lit(1)
+    ).alias("page_id", "out_degree", "in_degree"))
+    degrees = ends.groupBy(*GRAPH, "page_id").agg(F.sum("out_degree").alias("out_degree"), F.sum("in_degree").alias("in_degree"))
+    return nodes.join(degrees, [*GRAPH, "page_id"], "left").select(
         *GRAPH, "page_id",
         F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree"),
         F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree"),

@@ -7,7 +7,7 @@ import pytest
 
 from medialoom.operators.graph import connected_components, pagerank
 from medialoom.operators.wikitext import explode_links, headings
-from medialoom.plans.links import build_link_churn, build_revisions_as_of, build_yearly_link_snapshots
+from medialoom.plans.links import build_link_churn, build_link_graph_degrees, build_revisions_as_of, build_yearly_link_snapshots
 
 from result_rows import rows
 
@@ -188,6 +188,21 @@ def brute_pagerank(ids, edges, d=0.85):
     return dict(zip(ids, r))
 
 
+def test_degrees_of_odd_pages(spark):
+    at = dt.datetime(2019, 6, 1)
+    columns = "wiki string, page_id long, page_title string, revision_id long, revision_parent_id long, revision_timestamp timestamp, text string"
+    pages = [
+        ("w", 1, "A", 1, "[[B]] [[b]] [[B]] [[A]] [[Gone]]"), ("w", 2, "B", 2, "[[C]]"), ("w", 3, "C", 3, None), ("w", 4, "b", 4, "[[A]]"), ("w", 4, "b", 4, "[[A]]"),
+        ("w", 5, None, 5, "[[A]]"), ("w", 6, "Lone", 6, ""), (None, 7, "N", 7, "[[N]]"), ("w", None, "P", 8, "[[A]]"), ("v", 1, "A", 9, "[[B]]"),
+    ]
+    found = build_link_graph_degrees(spark.createDataFrame([(w, p, t, r, None, at, text) for w, p, t, r, text in pages], columns))
+    # Links are read from the texts once for both counts.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
+    assert sorted((r.wiki or "", r.page_id or 0, r.out_degree, r.in_degree) for r in found.collect()) == [
+        ("", 7, 0, 0), ("v", 1, 0, 0), ("w", 0, 0, 0), ("w", 1, 3, 3), ("w", 2, 1, 1), ("w", 3, 0, 1), ("w", 4, 1, 1), ("w", 5, 1, 0), ("w", 6, 0, 0),
+    ]
+
+
 def test_pagerank_matches_linear_solve(spark):
     nodes, edges, nl, el = _graphs(spark)
     got = pagerank(nodes, edges, ["g"]).collect()
