link_graph_degrees: links are read from texts before the shuffle

Symptom: On 0.03 GB of revisions the query still wrote 61 MB to shuffles.
Evidence: 47 MB of it were the texts of all revisions, sent to a join that keeps the revisions current at some date; only their links are used after it.
Fix: Yearly link snapshots read the links where the texts are, and shuffle those. Marks of fixed size leave out most revisions that are never current, and the join on revision_id drops the rest.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 278 s, shuffle 0.98 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 2636 -> 1523 s, shuffle 11.27 -> 4.68 GB, spill 4.21 -> 2.11 GB, read 1.72 -> 1.72 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 1468 -> 1468 MB; with hot keys, at 1 GB of input CPU 335 -> 252 s, shuffle 0.96 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_title
 from ..lake import read_table
+from ..llm.tasks import probable
 from ..operators.graph import connected_components, pagerank
 from ..operators.ordering import top_n
 from ..operators.wikitext import LINK_FIELDS, explode_links, headings, link_counts
@@ -146,12 +147,15 @@ def revisions_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 def build_yearly_link_snapshots(revs: DataFrame, as_of: DataFrame | None = None) -> DataFrame:
     """Links of each page's current revision at each date, flagged active
-    when the normalized target is the normalized title of a page present then."""
+    when the normalized target is the normalized title of a page present then.
+
+    Links are read where the texts are, and only links are shuffled.  Marks of
+    fixed size tell which revisions may be current at some date; the join on
+    revision_id drops the links of the few others.
+    """
     as_of = build_revisions_as_of(revs) if as_of is None else as_of
     chosen = as_of.select("wiki", "snapshot_date", "page_id", "revision_id")
-    texts = revs.select("revision_id", "page_title", "text").join(
-        chosen.select("revision_id").distinct(), "revision_id", "left_semi"
-    )
+    texts = probable(revs.select("revision_id", "page_title", "text"), chosen, "revision_id")
     links = explode_links(texts, ["revision_id", "page_title"])
     snap = chosen.join(links, "revision_id")
     present = as_of.select("wiki", "snapshot_date", normalize_title("page_title").alias("_t")).distinct().withColumn(

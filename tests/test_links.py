@@ -188,6 +188,24 @@ def brute_pagerank(ids, edges, d=0.85):
     return dict(zip(ids, r))
 
 
+def test_texts_are_not_shuffled(spark, tmp_path):
+    _revisions(spark, random_history()).write.parquet(str(tmp_path / "revisions"))
+    snapshots = build_yearly_link_snapshots(spark.read.parquet(str(tmp_path / "revisions")))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # plan as for large tables
+    try:
+        plan = snapshots._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    lines = re.findall(r"(?m)^[ :]*[+:]- .*", plan)
+    depth = [line.index("- ") for line in lines]
+    [at] = [k for k, line in enumerate(lines) if re.search(r"FileScan.*\btext#", line)]
+    while "posexplode" not in lines[at]:
+        assert "Exchange" not in lines[at]
+        at = max(k for k in range(at) if depth[k] < depth[at])
+
+
 def test_degrees_of_odd_pages(spark):
     at = dt.datetime(2019, 6, 1)
     columns = "wiki string, page_id long, page_title string, revision_id long, revision_parent_id long, revision_timestamp timestamp, text string"
